@@ -187,8 +187,8 @@ ERROR_SUMMARY_SQL = "WITH " + SCORED_CTE + """
 SELECT run_id, phase, truth AS class, count(*) AS total,
        count(*) FILTER (WHERE pred_subtype = truth) AS hits,
        count(*) - count(*) FILTER (WHERE pred_subtype = truth) AS errors,
-       round((count(*) - count(*) FILTER (WHERE pred_subtype = truth))::DOUBLE / count(*), 4) AS error_rate,
-       round((count(*) FILTER (WHERE pred_subtype = truth))::DOUBLE / count(*), 4) AS recall
+       round(((count(*) - count(*) FILTER (WHERE pred_subtype = truth))::DOUBLE / count(*))::DECIMAL(38, 12), 4)::DOUBLE AS error_rate,
+       round(((count(*) FILTER (WHERE pred_subtype = truth))::DOUBLE / count(*))::DECIMAL(38, 12), 4)::DOUBLE AS recall
 FROM scored GROUP BY ALL
 """
 
