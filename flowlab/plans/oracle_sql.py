@@ -80,3 +80,23 @@ SELECT {keys}, sum(support)::BIGINT AS n,
        sum(support * f1) / sum(support) AS weighted_f1,
        min(recall) FILTER (WHERE support > 0) AS min_recall
 FROM {name} GROUP BY {keys}"""
+
+
+NUMERIC_TEXT_SQL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def clean_sql(col: str, is_text: bool) -> str:
+    """Clean double of a measure: guarded text parse, NaN/inf/overflow to null."""
+    if is_text:
+        t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+        v = f"CASE WHEN regexp_full_match({t}, '{NUMERIC_TEXT_SQL}') THEN TRY_CAST({t} AS DOUBLE) END"
+    else:
+        v = f"{col}::DOUBLE"
+    return f"(CASE WHEN isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END)"
+
+
+def map_sql(names, value) -> str:
+    """MAP of measure name to value(name)."""
+    keys = ", ".join(f"'{n}'" for n in names)
+    vals = ", ".join(value(n) for n in names)
+    return f"MAP([{keys}], [{vals}])"

@@ -61,6 +61,8 @@ def _key(row):
 
 
 def _close(a, b, tol):
+    if a == b:
+        return True
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b
