@@ -35,6 +35,8 @@ def measures_map(names: Sequence[str], value) -> Column:
     parts: list[Column] = []
     for n in names:
         parts += [F.lit(n), value(n)]
+    if not parts:
+        return F.create_map().cast("map<string,double>")
     return F.create_map(*parts)
 
 
