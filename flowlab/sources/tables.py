@@ -59,3 +59,10 @@ def read_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PACKETS)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A table's parquet files (``<name>*.parquet``) read as a stream; new files are picked up as they land."""
+    schema = read_table(spark, data_dir, name).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
