@@ -18,6 +18,7 @@ from flowlab.operators.scoring import distinct_outputs, scored_rows, with_remap
 from flowlab.operators.taxonomy import load_taxonomy
 from flowlab.operators.truth import capture_manifests, capture_truth
 from flowlab.plans.oracle_sql import SCORED_CTE, stats_cte, summary_select
+from flowlab.sources.store import upsert
 from flowlab.sources.tables import read_manifest, read_outputs, read_taxonomy
 
 RUN_PHASE = ["run_id", "phase"]
@@ -413,3 +414,20 @@ SELECT run_id, score_v7,
        row_number() OVER (ORDER BY score_v7 DESC, min_recall DESC, macro_f1 DESC, precision_bruteforce DESC, run_id) = 1 AS chosen
 FROM (""" + SELECTION_SCORES_SQL + """) sel
 """
+
+
+def upsert_detector_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output store after the stored outputs are merged in twice (a retried write changes nothing)."""
+    outputs = read_outputs(spark, data_dir)
+    return upsert(upsert(None, outputs), outputs)
+
+
+UPSERT_DETECTOR_OUTPUTS_SQL = """
+SELECT o.* FROM detector_outputs o
+QUALIFY row_number() OVER (
+  PARTITION BY output_id
+  ORDER BY scored_at DESC NULLS LAST, run_id DESC NULLS LAST, phase DESC NULLS LAST, fold DESC NULLS LAST,
+           capture_id DESC NULLS LAST, pred_subtype DESC NULLS LAST, p_subtype DESC NULLS LAST,
+           pred_family DESC NULLS LAST, p_family DESC NULLS LAST, p_malicious DESC NULLS LAST,
+           pred_binary DESC NULLS LAST, p_focused DESC NULLS LAST) = 1
+"""
