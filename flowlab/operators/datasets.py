@@ -43,9 +43,12 @@ def training_set(flows: DataFrame, truth: DataFrame, splits: Sequence[str] = SPL
     dim = truth_dimension(truth).where(F.col("usage").isin(*splits))
     rows = labelled_rows(flows, dim)
     values = F.array(*[clean_measure(flows, n) for n in names]) if names else F.array().cast("array<double>")
-    clean = rows.select(FILE_COLUMN, *FLOW_IDENTITY, values.alias("_values"),
-                        "Label", "Attack_Type", "capture_id", "usage").dropDuplicates()
-    counts = clean.agg(*[F.count(F.col("_values")[i]).alias(n) for i, n in enumerate(names)]).collect()[0] if names else {}
+    labelled = rows.select(FILE_COLUMN, *FLOW_IDENTITY, values.alias("_values"),
+                           "Label", "Attack_Type", "capture_id", "usage")
+    clean = labelled.dropDuplicates()
+    # Whether a measure has any value does not change by removing copies, so the count runs before the shuffle.
+    counts = labelled.agg(*[F.count(F.col("_values")[i]).alias(n) for i, n in enumerate(names)]).collect()[0] \
+        if names else {}
     kept = [(i, n) for i, n in enumerate(names) if counts[n] > 0]
     nonempty = clean.where(F.exists("_values", lambda v: v.isNotNull()))
     measures = F.map_from_arrays(F.array(*[F.lit(n) for _, n in kept]), F.array(*[F.col("_values")[i] for i, _ in kept])) \
