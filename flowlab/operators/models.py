@@ -1,0 +1,70 @@
+"""Model inputs and forests on Spark ML.
+
+Inputs follow the preparation rules: training medians fill nulls, features
+constant on the training rows are dropped, and rows carry balanced class
+weights. The forest is Spark ML's distributed random forest, so training
+scales with the cluster instead of one machine's memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowlab.operators import preparation as P
+
+FOREST_TREES = 300
+FOREST_SEED = 42
+FOREST_MAX_DEPTH = 20
+FOREST_MAX_BINS = 64
+
+
+def prepared_inputs(training: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Training and test rows with one column per kept feature (imputed), and the kept feature names in order."""
+    values = P.feature_values(training)
+    medians = P.exact_medians(values)
+    kept = {r["feature"] for r in P.constant_features(values, medians).where("kept").collect()}
+    # Feature order follows the measures map of the training rows.
+    order = training.select(F.map_keys("measures").alias("k")).limit(1).collect()
+    names = [k for k in (order[0]["k"] if order else []) if k in kept]
+    filled = P.impute(training, medians)
+    rows = filled.select(*[c for c in filled.columns if c != "measures"],
+                         *[F.col("measures")[n].alias(n) for n in names])
+    return rows, names
+
+
+def with_balanced_weights(rows: DataFrame, label: str, usage: str = "train") -> DataFrame:
+    """Adds ``weight`` = n / (k * n_label) from the rows of ``usage`` (k = labels present)."""
+    per = rows.where(F.col("usage") == usage).groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+    everything = Window.partitionBy()
+    # per holds one row per label, so the unpartitioned window and the broadcast stay tiny.
+    weights = per.select(label, (F.sum("_c").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("_c")))
+                         .alias("weight"))
+    return rows.join(F.broadcast(weights), label, "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+
+
+def forest_pipeline(features: Sequence[str], label: str, trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> Pipeline:
+    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip", stringOrderType="alphabetAsc")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="weight", numTrees=trees,
+                                    seed=seed, maxDepth=FOREST_MAX_DEPTH, maxBins=FOREST_MAX_BINS,
+                                    featureSubsetStrategy="sqrt", predictionCol="_pred_index",
+                                    probabilityCol="probability", rawPredictionCol="_raw")
+    return Pipeline(stages=[indexer, assembler, forest])
+
+
+def predicted_labels(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
+    """Rows with ``pred`` decoded back to the label values the model was trained on."""
+    labels = model.stages[0].labels
+    decode = IndexToString(inputCol="_pred_index", outputCol="pred", labels=labels)
+    return decode.transform(model.transform(rows))
+
+
+def feature_importance(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
+    weights = model.stages[-1].featureImportances.toArray()
+    return sorted(zip(features, (float(w) for w in weights)), key=lambda x: (-x[1], x[0]))
