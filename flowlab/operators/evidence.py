@@ -36,8 +36,9 @@ def audit(listed: DataFrame, hashes: DataFrame) -> DataFrame:
                 .select("name", F.lit(None).cast("string").alias("listed_hash"), "actual_hash",
                         F.lit("unlisted").alias("status")))
     rows = listed_rows.unionByName(unlisted)
-    all_ok = rows.agg(F.coalesce(F.bool_and(F.col("status") == "ok"), F.lit(True)).alias("ok")).withColumn("_k", F.lit(1))
-    return (rows.withColumn("_k", F.lit(1)).join(F.broadcast(all_ok), "_k").drop("_k"))
+    # One flag for the whole audit, attached to every row as a scalar subquery.
+    all_ok = rows.agg(F.coalesce(F.bool_and(F.col("status") == "ok"), F.lit(True)))
+    return rows.withColumn("ok", all_ok.scalar())
 
 
 class ChecksumError(RuntimeError):

@@ -101,10 +101,10 @@ def gate_from_training(spark: SparkSession, training: DataFrame, data_dir: str)
                   .when(F.col("rows") < warning, F.lit("warning")).otherwise(F.lit("ok")))
         sev = F.when(u, branch) if sev is None else sev.when(u, branch)
     rows = rows.withColumn("severity", sev)
+    # One verdict for the whole gate, attached to every row as a scalar subquery.
     verdict = rows.agg(F.when(F.bool_or(F.col("severity") == "critical"), F.lit("rejected"))
-                       .otherwise(F.lit("approved")).alias("verdict")).withColumn("_k", F.lit(1))
-    return (rows.withColumn("_k", F.lit(1)).join(F.broadcast(verdict), "_k").drop("_k")
-            .select("usage", "attack_type", "rows", "severity", "verdict"))
+                       .otherwise(F.lit("approved")))
+    return rows.withColumn("verdict", verdict.scalar()).select("usage", "attack_type", "rows", "severity", "verdict")
 
 
 def dataset_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
