@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,10 +29,24 @@ def build_session(app_name: str = "flowlab", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder named by ``spark.checkpoint.dir``; every job that cuts lineage or keeps state writes below it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Shared folder named by ``spark.checkpoint.dir``; every job that cuts lineage or keeps state writes below it.
+
+    A session that runs on one machine only may leave the setting out and gets a folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowlab-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once to the shared folder and read it back, so later steps neither recompute nor lose it.
+
+    The files stay readable for as long as the shared folder keeps them; clean it as you clean checkpoints.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
