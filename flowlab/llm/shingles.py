@@ -82,14 +82,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         block = data[at:at + _BLOCK]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUE[block] * _UP[:len(block)], out=sums[1:])
-        # words that reach over the block's edge get a part from each block
         lo, hi = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, at + len(block))
         begin = np.maximum(starts[lo:hi] - at, 0)
         part = (sums[np.minimum(ends[lo:hi] - at, len(block))] - sums[begin]) * _DOWN[begin]
-        head = starts[lo:hi] < at
-        if head.any():
-            part[head] = mix(part[head] + out[lo:hi][head])
-        out[lo:hi] = part
+        if lo < hi and starts[lo] < at:  # the one word that reaches over the block's edge
+            part[:1] *= np.uint64(pow(_BASE, int(at - starts[lo]), 1 << 64))
+        out[lo:hi] += part
     return mix(out + (ends - starts).astype(np.uint64))
 
 
