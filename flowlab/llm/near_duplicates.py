@@ -70,6 +70,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that their groups keep, with all their columns."""
+    copies = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("copy_id"))
+    return docs.join(stored(copies.distinct(), "copies"), F.col("doc_id") == F.col("copy_id"), "left_anti")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on four-word shingles."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4)

@@ -39,6 +39,9 @@ _LOWER[65:91] += np.uint64(32)
 _BYTE_VALUE = mix(_LOWER + np.uint64(1))
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_KIND = np.where(_IS_SPACE, 0, 2).astype(np.uint8)
+for _first, _last in ((48, 57), (65, 90), (97, 122), (128, 255)):
+    _KIND[_first:_last + 1] = 1
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -75,6 +78,16 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def part_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `word_bounds`, with each word cut into its runs of letters and digits and its runs of other marks."""
+    kind = np.zeros(len(data) + 2, dtype=np.uint8)
+    kind[1:-1] = _KIND[data]
+    change = kind[1:] != kind[:-1]
+    change[offsets] = True
+    starts, ends = np.flatnonzero(change & (kind[1:] > 0)), np.flatnonzero(change & (kind[:-1] > 0))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit fingerprints of the words between the given byte positions."""
     out = np.zeros(len(starts), dtype=np.uint64)
