@@ -36,7 +36,7 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(_BASE_INVERSE)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
-_BYTE_VALUE = mix(_LOWER + np.uint64(1))
+_BYTE_VALUE, _CASED_VALUE = mix(_LOWER + np.uint64(1)), mix(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _KIND = np.where(_IS_SPACE, 0, 2).astype(np.uint8)
@@ -88,13 +88,14 @@ def part_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit fingerprints of the words between the given byte positions."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """64-bit fingerprints of the words between the given byte positions; `cased` tells A-Z from a-z."""
+    value = _CASED_VALUE if cased else _BYTE_VALUE
     out = np.zeros(len(starts), dtype=np.uint64)
     for at in range(0, len(data), _BLOCK):
         block = data[at:at + _BLOCK]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[block] * _UP[:len(block)], out=sums[1:])
+        np.cumsum(value[block] * _UP[:len(block)], out=sums[1:])
         lo, hi = np.searchsorted(ends, at, side="right"), np.searchsorted(starts, at + len(block))
         begin = np.maximum(starts[lo:hi] - at, 0)
         part = (sums[np.minimum(ends[lo:hi] - at, len(block))] - sums[begin]) * _DOWN[begin]
