@@ -41,6 +41,8 @@ def _split(letter: str, digit: str) -> str:
 
 
 _PLAIN_UNITS, _UNITS = re.compile(_split(_LATIN, "0-9")), regex.compile(_split(r"\p{L}", r"\p{N}"))
+#: Byte-level models write a byte as a visible character: itself, or the next one from 256 on if it has no shape.
+_SHOWN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _HEAD = struct.Struct("<IHBH")
 
 
@@ -118,7 +120,7 @@ def _pack_block(ids: np.ndarray) -> bytes:
     usual = np.partition(rest, k := (len(rest) - 1) * PERCENTILE // 100)[k]
     width = int(usual).bit_length()
     odd = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little") if width else np.empty(0, np.uint8)
+    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little") if width else rest[:0].view(np.uint8)
     return b"".join([_HEAD.pack(least, len(ids), width, len(odd)), np.packbits(bits, bitorder="little").tobytes(),
                      odd.astype("<u2").tobytes(), rest[odd].tobytes()])
 
@@ -127,10 +129,11 @@ def _unpack_block(data: bytes, at: int) -> np.ndarray:
     least, n, width, n_odd = _HEAD.unpack_from(data, at)
     at += _HEAD.size
     size = (n * width + 7) // 8
-    full = np.zeros((n, 32), np.uint8)
+    octets = np.zeros((n, 4), np.uint8)
     if width:
-        full[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little").reshape(n, width)
-    rest = np.packbits(full, axis=1, bitorder="little").view("<u4").reshape(-1)
+        bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little").reshape(n, width)
+        octets[:, :(width + 7) // 8] = np.packbits(bits, axis=1, bitorder="little")
+    rest = octets.view("<u4").reshape(-1)
     places = np.frombuffer(data, "<u2", n_odd, at + size)
     rest[places] = np.frombuffer(data, "<u4", n_odd, at + size + 2 * n_odd)
     return rest + np.uint32(least)
@@ -155,21 +158,21 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit little-endian integers."""
-        units = self._units(text)
+        if not self.by_unit or any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        units = (_PLAIN_UNITS if text.isascii() or not _NOT_PLAIN.search(text) else _UNITS).findall(text)
         ids = list(map(self.known.get, units))
         if None in ids:
             if len(self.known) + len(units) > REMEMBERED:
                 self.known.clear()
-            new = list({unit for unit in units if unit not in self.known})
-            for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[unit] = array("I", found.ids).tobytes()
-            ids = map(self.known.__getitem__, units)
+            ids = [self._learned(unit) if found is None else found for unit, found in zip(units, ids)]
         return b"".join(ids)
 
-    def _units(self, text: str) -> list[str]:
-        if not self.by_unit or any(token in text for token in self.special):
-            return [text]
-        return (_UNITS if _NOT_PLAIN.search(text) else _PLAIN_UNITS).findall(text)
+    def _learned(self, unit: str) -> bytes:
+        if unit not in self.known:
+            tokens = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_SHOWN))
+            self.known[unit] = array("I", [token.id for token in tokens]).tobytes()
+        return self.known[unit]
 
 
 @lru_cache(maxsize=1)
