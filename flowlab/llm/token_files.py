@@ -62,7 +62,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     ``blocks`` holds the number of blocks, the byte position of each block, then the blocks of up to `BLOCK`
     ids. A block stores its smallest id, the width in bits and the packed differences to the smallest id.
-    Differences that need more bits follow in a list of exceptions. Any block can be decoded alone.
+    Differences that need more bits follow in a list of exceptions. Any block can be decoded alone. Eight zero
+    bytes end the value, so that readers may load whole machine words.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = file.read()
@@ -104,7 +105,7 @@ def pack(ids: np.ndarray) -> bytes:
     """The ``blocks`` value of one document's ids."""
     blocks = [_pack_block(ids[at:at + BLOCK]) for at in range(0, len(ids), BLOCK)]
     index = np.cumsum([4 + 4 * len(blocks), *map(len, blocks)])[:-1] if blocks else []
-    return b"".join([struct.pack("<I", len(blocks)), np.asarray(index, "<u4").tobytes(), *blocks])
+    return b"".join([struct.pack("<I", len(blocks)), np.asarray(index, "<u4").tobytes(), *blocks, bytes(8)])
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -129,11 +130,9 @@ def _unpack_block(data: bytes, at: int) -> np.ndarray:
     least, n, width, n_odd = _HEAD.unpack_from(data, at)
     at += _HEAD.size
     size = (n * width + 7) // 8
-    octets = np.zeros((n, 4), np.uint8)
-    if width:
-        bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little").reshape(n, width)
-        octets[:, :(width + 7) // 8] = np.packbits(bits, axis=1, bitorder="little")
-    rest = octets.view("<u4").reshape(-1)
+    bits = np.arange(n) * width
+    windows = np.ndarray(max(size, 1), "<u8", data, at, (1,))  # the eight bytes from each byte on
+    rest = (windows[bits >> 3] >> (bits & 7).astype(np.uint64) & np.uint64((1 << width) - 1)).astype("<u4")
     places = np.frombuffer(data, "<u2", n_odd, at + size)
     rest[places] = np.frombuffer(data, "<u4", n_odd, at + size + 2 * n_odd)
     return rest + np.uint32(least)
