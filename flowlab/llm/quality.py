@@ -91,7 +91,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
             places.append(mix(grams[same]))
             owners.append(owner[n:][same])
         index = np.concatenate(places) & np.uint64(WEIGHTS - 1)
-        yield index.astype(np.int32), np.concatenate(owners), end - first
+        yield index.astype(np.int32), np.concatenate(owners).astype(np.int32), end - first
 
 
 def _margins(index: np.ndarray, owner: np.ndarray, n: int, weights: np.ndarray) -> np.ndarray:

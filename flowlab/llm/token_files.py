@@ -26,8 +26,8 @@ from flowlab.session import checkpoint_root
 BLOCK = 4096
 #: A block is packed at the width that this percentage of its values needs; the rest are exceptions.
 PERCENTILE = 95
-#: Bound on the text units whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Bound on the words whose ids a Python worker remembers, half of them from before the last change of generation.
+REMEMBERED = 800_000
 
 _SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -154,6 +154,7 @@ class Encoder:
                         and split.get("use_regex", True) and not settings.get("normalizer"))
         self.special = [token["content"] for token in settings.get("added_tokens") or []]
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit little-endian integers."""
@@ -162,16 +163,18 @@ class Encoder:
         units = (_PLAIN_UNITS if text.isascii() or not _NOT_PLAIN.search(text) else _UNITS).findall(text)
         ids = list(map(self.known.get, units))
         if None in ids:
-            if len(self.known) + len(units) > REMEMBERED:
-                self.known.clear()
+            if len(self.known) > REMEMBERED // 2:  # words that come back move to the new generation
+                self.before, self.known = self.known, {}
             ids = [self._learned(unit) if found is None else found for unit, found in zip(units, ids)]
         return b"".join(ids)
 
     def _learned(self, unit: str) -> bytes:
-        if unit not in self.known:
+        ids = self.known.get(unit) or self.before.get(unit)
+        if ids is None:
             tokens = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_SHOWN))
-            self.known[unit] = array("I", [token.id for token in tokens]).tobytes()
-        return self.known[unit]
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self.known[unit] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -184,6 +187,7 @@ def _encoder(model: str, end_id: int) -> Callable:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
+        pa.default_memory_pool().release_unused()  # what earlier jobs of this worker left
         encoder, shard, total = _shared_encoder(model), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, stop, _, _ in text_chunks(batch.column("text")):
