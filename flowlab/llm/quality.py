@@ -38,9 +38,9 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     models = max(1, round(share * labelled / DOCS_PER_MODEL))
     order = F.xxhash64("doc_id")
     chosen = stored(labels.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20))), "labels")
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .repartition(models, F.xxhash64("doc_id", F.lit(1))))
-    fitted = rows.select("text", "label").mapInArrow(_fit, "n long, weights binary").where("n > 0").collect()
+    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(models))
+    fitted = rows.select(part.alias("part"), "text", "label").groupBy("part").applyInArrow(_fit, "n long, weights binary").collect()
     total = sum(n for n, _ in fitted)
     return sum((np.frombuffer(w, np.float32) * (n / total) for n, w in fitted), np.zeros(WEIGHTS, np.float32))
 
@@ -99,10 +99,10 @@ def _margins(index: np.ndarray, owner: np.ndarray, n: int, weights: np.ndarray)
     return SCALE * np.bincount(owner, weights[index], minlength=n) / counts + weights[0]
 
 
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(docs: pa.Table) -> pa.Table:
     steps, z, squares, w = [], np.zeros(WEIGHTS), np.zeros(WEIGHTS), np.zeros(WEIGHTS)
     n_docs = 0
-    for batch in batches:
+    for batch in docs.to_batches():
         for at in range(0, len(batch), STEP):
             part = batch.slice(at, STEP)
             index, owner, before = [], [], 0
@@ -123,7 +123,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             squares[used] += slope ** 2
             w[used] = np.where(np.abs(z[used]) > L1, -(z[used] - np.sign(z[used]) * L1)
                                / ((BETA + np.sqrt(squares[used])) / ALPHA + L2), 0)
-    yield pa.RecordBatch.from_arrays([pa.array([n_docs]), pa.array([w.astype(np.float32).tobytes()])], ["n", "weights"])
+    return pa.table({"n": [n_docs], "weights": [w.astype(np.float32).tobytes()]})
 
 
 def _scorer(weights: np.ndarray, into: str) -> Callable:
