@@ -59,10 +59,13 @@ def forest_pipeline(features: Sequence[str], label: str, trees: int = FOREST_TRE
 
 
 def predicted_labels(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
-    """Rows with ``pred`` decoded back to the label values the model was trained on."""
-    labels = model.stages[0].labels
-    decode = IndexToString(inputCol="_pred_index", outputCol="pred", labels=labels)
-    return decode.transform(model.transform(rows))
+    """Every row with ``pred`` decoded back to the label values the model was trained on.
+
+    The label is not looked at, so rows whose label is null or new to the model are scored like all others.
+    """
+    indexer, *scoring = model.stages
+    decode = IndexToString(inputCol="_pred_index", outputCol="pred", labels=indexer.labels)
+    return decode.transform(PipelineModel(scoring).transform(rows))
 
 
 def feature_importance(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 FLOWS = "flow_records"
@@ -61,8 +62,17 @@ def read_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PACKETS)
 
 
+def located(spark: SparkSession, *parts: str) -> tuple[JavaObject, JavaObject]:
+    """A path on any file system that Spark can reach, and that file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path("/".join(parts))
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's parquet files (``<name>*.parquet``) read as a stream; new files are picked up as they land."""
+    """A table read as a stream, whether it is one file or a folder of part files; new files are picked up as they land."""
     schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path, files = located(spark, table_path(data_dir, name))
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(table_path(data_dir, name))
+    return stream.option("pathGlobFilter", path.getName()).parquet(data_dir)  # streams read folders only

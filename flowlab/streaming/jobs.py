@@ -3,9 +3,8 @@
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it left off: file sinks commit each micro-batch exactly once and the
 alert table is rewritten whole from the aggregation state on each batch.
-Checkpoints and outputs live under one run folder on shared storage: the
-session's ``spark.checkpoint.dir`` or, when that is unset, its warehouse
-folder.
+Checkpoints and outputs live under one run folder on shared storage, below the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -20,27 +19,22 @@ from flowlab.operators import triage as T
 from flowlab.operators.labelling import label_by_stem
 from flowlab.operators.taxonomy import load_taxonomy
 from flowlab.operators.truth import capture_truth
+from flowlab.session import checkpoint_root
 from flowlab.sources.tables import FLOWS, OUTPUTS, read_manifest, read_taxonomy, stream_table
 from flowlab.functions.columns import stem_of_csv
 from flowlab.functions.flow_schema import FILE_COLUMN
-from flowlab.plans.triage import TRIAGE_INPUT
+from flowlab.plans.triage import TRIAGE_INPUT, TRIAGE_PER_FLOW_SQL
 
 LABELLED_COLUMNS = ["source_csv", "src_ip", "dst_ip", "src_port", "dst_port", "timestamp", "flow_byts_s",
                     "flow_pkts_s", "measures", "Label", "Attack_Type", "capture_id", "usage"]
+TRIAGE_COLUMNS = ["output_id", "run_id", "capture_id", "binary_prediction", "macro_prediction", "detailed_prediction",
+                  "p_benign", "p_malicious", "focused_prediction", "focused_top1_prob"]
 ALERT_THRESHOLD = 0.50
 ALERT_WINDOW = "1 hour"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and outputs: spark.checkpoint.dir, else the warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    return os.path.join(shared_root(spark), "flowlab-streams", f"{job}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), "flowlab-streams", f"{job}-{uuid.uuid4().hex}")
 
 
 def _run(writer, out_dir: str) -> None:
@@ -56,7 +50,7 @@ def start_label_flows(spark: SparkSession, data_dir: str, run_dir: str) -> None:
     _run(labelled.writeStream.format("parquet").partitionBy("usage")
          .option("checkpointLocation", os.path.join(run_dir, "labelled_checkpoint")), os.path.join(run_dir, "labelled"))
     rejects = (flows.withColumn("capture_id", stem_of_csv(F.col(FILE_COLUMN)))
-               .join(truth.select("capture_id"), "capture_id", "left_anti").select(FILE_COLUMN))
+               .join(truth.select("capture_id"), "capture_id", "left_anti"))
     _run(rejects.writeStream.format("parquet")
          .option("checkpointLocation", os.path.join(run_dir, "rejects_checkpoint")), os.path.join(run_dir, "rejects"))
 
@@ -80,10 +74,12 @@ def start_triage(spark: SparkSession, data_dir: str, run_dir: str) -> None:
 
 
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-flow triage table kept by the streaming job, read back from its table."""
+    """Verdicts from the per-flow triage table that the streaming job keeps; the capture summaries are refreshed from it."""
     run_dir = new_run_dir(spark, "triage")
     start_triage(spark, data_dir, run_dir)
-    return spark.read.parquet(os.path.join(run_dir, "triage")).select(*T.PER_FLOW_COLUMNS)
+    triage_dir = os.path.join(run_dir, "triage")
+    capture_summaries(spark, triage_dir).write.mode("overwrite").parquet(os.path.join(run_dir, "capture_summaries"))
+    return spark.read.parquet(triage_dir).select(*TRIAGE_COLUMNS)
 
 
 def capture_summaries(spark: SparkSession, triage_dir: str) -> DataFrame:
@@ -129,6 +125,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
+STREAM_TRIAGE_SQL = f"SELECT {', '.join(TRIAGE_COLUMNS)} FROM ({TRIAGE_PER_FLOW_SQL})"
+
 STREAM_ALERTS_SQL = """
 WITH o AS (SELECT DISTINCT ON (output_id) * FROM detector_outputs ORDER BY output_id),
 c AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from flowlab.operators import models as operators
 from flowlab.plans import models
 from flowlab.plans.datasets import build_training_set
 from tests.conftest import data_dir
@@ -34,3 +35,11 @@ def test_no_test_captures_give_empty_counts(spark):
     d = data_dir("sf0.01")
     if build_training_set(spark, d).where("usage = 'test'").count() == 0:
         assert all(r["n"] == 0 for r in models.holdout_binary_forest(spark, d).collect())
+
+
+def test_rows_with_unseen_or_null_labels_are_scored(spark):
+    train = spark.createDataFrame([(float(i), "high" if i > 5 else "low", 1.0) for i in range(12)], "x double, kind string, weight double")
+    new = spark.createDataFrame([(1.0, "low"), (9.0, "other"), (9.0, None)], "x double, kind string")
+    model = operators.forest_pipeline(["x"], "kind", trees=5).fit(train)
+    scored = operators.predicted_labels(model, new, "kind").collect()
+    assert sorted((r.x, r.pred) for r in scored) == [(1.0, "low"), (9.0, "high"), (9.0, "high")]

@@ -47,3 +47,11 @@ def test_uncommitted_version_is_ignored(spark, scratch_dir):
     assert S.read_store(spark, store_dir) is None
     S.merge_into(spark, store_dir, outputs)
     assert S.read_store(spark, store_dir).count() == outputs.select("output_id").distinct().count()
+
+
+def test_store_works_by_uri(spark, scratch_dir):
+    outputs = read_outputs(spark, data_dir("odd"))
+    store_dir = f"file://{scratch_dir}/store"
+    S.merge_into(spark, store_dir, outputs)
+    assert S.merge_into(spark, store_dir, outputs).endswith("/v2")
+    assert S.read_store(spark, store_dir).count() == outputs.select("output_id").distinct().count()

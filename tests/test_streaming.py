@@ -19,7 +19,7 @@ def _rows(df):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_triage_equals_batch(spark, folder):
     d = data_dir(folder)
-    assert_rows_match(_rows(J.stream_triage(spark, d)), _rows(triage.triage_per_flow(spark, d)))
+    assert_rows_match(_rows(J.stream_triage(spark, d)), _rows(triage.triage_per_flow(spark, d).select(*J.TRIAGE_COLUMNS)))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -50,10 +50,12 @@ def test_restart_with_new_file_keeps_each_output_once(spark, scratch_dir):
     for f in os.listdir(data_dir("odd")):
         if f != "detector_outputs.parquet":
             os.symlink(os.path.join(data_dir("odd"), f), os.path.join(land, f))
-    pq.write_table(table.slice(0, half), os.path.join(land, "detector_outputs.parquet"))
+    parts = os.path.join(land, "detector_outputs.parquet")  # a table that grows is a folder of part files
+    os.makedirs(parts)
+    pq.write_table(table.slice(0, half), os.path.join(parts, "part-1.parquet"))
     run_dir = os.path.join(scratch_dir, "run")
     J.start_triage(spark, land, run_dir)
-    pq.write_table(table.slice(max(0, half - 5)), os.path.join(land, "detector_outputs-0002.parquet"))
+    pq.write_table(table.slice(max(0, half - 5)), os.path.join(parts, "part-2.parquet"))
     J.start_triage(spark, land, run_dir)
     J.start_triage(spark, land, run_dir)
     got = spark.read.parquet(os.path.join(run_dir, "triage"))
