@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowlab.functions.columns import round_half_up, safe_ratio
 from flowlab.operators import metrics as M
 from flowlab.operators.joins import join_dimension
+from flowlab.operators.running import running_totals
 from flowlab.operators.scoring import distinct_outputs, scored_rows, with_remap
 from flowlab.operators.taxonomy import load_taxonomy
 from flowlab.operators.truth import capture_manifests, capture_truth
@@ -431,3 +432,39 @@ QUALIFY row_number() OVER (
            pred_family DESC NULLS LAST, p_family DESC NULLS LAST, p_malicious DESC NULLS LAST,
            pred_binary DESC NULLS LAST, p_focused DESC NULLS LAST) = 1
 """
+
+
+# ---------------------------------------------------------------- detection_thresholds
+def detection_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, phase and possible threshold on the malicious probability: what it would catch and miss.
+
+    Rows without a usable probability are left out. Equal probabilities are counted first, and running totals
+    are built in slices, so a run of any size is not sorted by one task.
+    """
+    rows = scored(spark, data_dir, [*RUN_PHASE, "p_malicious"]).where("not isnan(p_malicious)")
+    bad = F.col("truth_binary") == "malicious"
+    counts = (rows.groupBy(*RUN_PHASE, (F.col("p_malicious") + F.lit(0.0)).alias("threshold"))
+              .agg(F.count(F.when(bad, 1)).alias("bad"), F.count(F.when(~bad, 1)).alias("good")))
+    totals = running_totals(counts, RUN_PHASE, "threshold", ["bad", "good"]).select(
+        *RUN_PHASE, "threshold", (F.col("bad_total") - F.col("bad_before")).alias("tp"),
+        (F.col("good_total") - F.col("good_before")).alias("fp"), F.col("bad_before").alias("fn"), F.col("good_before").alias("tn"))
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return totals.select("*", safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"),
+                         safe_ratio(fp, fp + tn).alias("false_positive_rate"))
+
+
+DETECTION_THRESHOLDS_SQL = "WITH " + SCORED_CTE + """,
+c AS (
+  SELECT run_id, phase, p_malicious AS threshold, count(*) FILTER (WHERE truth_binary = 'malicious') AS bad,
+         count(*) FILTER (WHERE truth_binary <> 'malicious') AS good
+  FROM scored WHERE NOT isnan(p_malicious) GROUP BY ALL
+),
+s AS (
+  SELECT run_id, phase, threshold, (sum(bad) OVER above)::BIGINT AS tp, (sum(good) OVER above)::BIGINT AS fp,
+         (sum(bad) OVER whole - sum(bad) OVER above)::BIGINT AS fn, (sum(good) OVER whole - sum(good) OVER above)::BIGINT AS tn
+  FROM c WINDOW above AS (PARTITION BY run_id, phase ORDER BY threshold DESC), whole AS (PARTITION BY run_id, phase)
+)
+SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(fp / nullif(fp + tn, 0), 0) AS false_positive_rate
+FROM s
+"""

@@ -23,6 +23,7 @@ CASES = [
     (E.run_comparison, E.RUN_COMPARISON_SQL),
     (E.selection_scores, E.SELECTION_SCORES_SQL),
     (E.model_choice, E.MODEL_CHOICE_SQL),
+    (E.detection_thresholds, E.DETECTION_THRESHOLDS_SQL),
 ]
 
 
