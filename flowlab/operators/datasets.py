@@ -13,6 +13,7 @@ from flowlab.operators.flows import all_null, clean_measure, measures_map
 from flowlab.operators.joins import join_dimension
 from flowlab.operators.labelling import truth_dimension
 from flowlab.operators.truth import manifest_entries
+from flowlab.session import stored
 
 TRAINING_COLUMNS = [FILE_COLUMN, *FLOW_IDENTITY, "measures", "Label", "Attack_Type", "capture_id", "usage"]
 SPLITS = ["train", "test"]
@@ -35,9 +36,10 @@ def training_set(flows: DataFrame, truth: DataFrame, splits: Sequence[str] = SPL
     double, remove exact repeated rows, drop measures null in every kept row,
     drop rows whose measures are all null. The measures travel as one array
     column through the deduplicating shuffle, so the plan stays narrow however
-    many measures a file has. Which measures are null everywhere is column
-    metadata: one aggregate returns one count per measure (bounded by the
-    column count, not the data), and the map is built from the kept names.
+    many measures a file has. The deduplicated rows are stored, so that the raw
+    flows are read once however often the result is used. Which measures are
+    null everywhere is column metadata: one aggregate returns one count per
+    measure, and the map is built from the kept names.
     """
     names = measures_of(flows)
     dim = truth_dimension(truth).where(F.col("usage").isin(*splits))
@@ -45,9 +47,8 @@ def training_set(flows: DataFrame, truth: DataFrame, splits: Sequence[str] = SPL
     values = F.array(*[clean_measure(flows, n) for n in names]) if names else F.array().cast("array<double>")
     labelled = rows.select(FILE_COLUMN, *FLOW_IDENTITY, values.alias("_values"),
                            "Label", "Attack_Type", "capture_id", "usage")
-    clean = labelled.dropDuplicates()
-    # Whether a measure has any value does not change by removing copies, so the count runs before the shuffle.
-    counts = labelled.agg(*[F.count(F.col("_values")[i]).alias(n) for i, n in enumerate(names)]).collect()[0] \
+    clean = stored(labelled.dropDuplicates(), "training-rows")
+    counts = clean.agg(*[F.count(F.col("_values")[i]).alias(n) for i, n in enumerate(names)]).collect()[0] \
         if names else {}
     kept = [(i, n) for i, n in enumerate(names) if counts[n] > 0]
     nonempty = clean.where(F.exists("_values", lambda v: v.isNotNull()))
