@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -123,22 +124,30 @@ def fit_forest(rows: DataFrame, inputs: Inputs, classes: Sequence[str], candidat
     return Forest(forest.fit(rows), inputs, list(classes), cuts)
 
 
-def cross_predictions(rows: DataFrame, inputs: Inputs, classes: Sequence[str], candidates: Sequence[Candidate],
-                      fold: str = "fold") -> DataFrame:
-    """Every row once per candidate, predicted by a forest that was trained on the other folds only."""
+def cross_fits(rows: DataFrame, inputs: Inputs, classes: Sequence[str], candidates: Sequence[Candidate], fold: str,
+               use: Callable[[Forest, Column], DataFrame]) -> DataFrame:
+    """Train each candidate once per fold, without the fold's rows, and collect what `use` makes of each forest.
+
+    `use` gets the forest and the condition that tells the left-out rows. The result has ``candidate`` and `fold`, too.
+    """
     folds = [r[fold] for r in rows.select(fold).distinct().collect()]  # a few folds
 
-    def predict(task: tuple[Candidate, object]) -> DataFrame:
-        candidate, left_out = task
-        forest = fit_forest(rows.where(F.col(fold) != left_out), inputs, classes, candidate)
-        return forest.predict(rows.where(F.col(fold) == left_out)).drop("features").withColumn("candidate", F.lit(candidate.name))
+    def work(task: tuple[Candidate, object]) -> DataFrame:
+        candidate, value = task
+        forest = fit_forest(rows.where(F.col(fold) != value), inputs, classes, candidate)
+        return use(forest, F.col(fold) == value).withColumns({"candidate": F.lit(candidate.name), fold: F.lit(value)})
 
     with ThreadPool(PARALLEL_FITS) as pool:
-        parts = pool.map(inheritable_thread_target(rows.sparkSession)(predict), [(c, f) for c in candidates for f in folds], chunksize=1)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return stored(out, "out-of-fold")
+        tasks = [(c, f) for c in candidates for f in folds]
+        parts = pool.map(inheritable_thread_target(rows.sparkSession)(work), tasks, chunksize=1)
+    return stored(reduce(DataFrame.unionByName, parts), "cross-fits")
+
+
+def cross_predictions(rows: DataFrame, inputs: Inputs, classes: Sequence[str], candidates: Sequence[Candidate],
+                      fold: str = "fold") -> DataFrame:
+    """Every row once per candidate, predicted by a forest that was trained on the other folds only."""
+    return cross_fits(rows, inputs, classes, candidates, fold,
+                      lambda forest, left_out: forest.predict(rows.where(left_out)).drop("features"))
 
 
 def _vector(cuts: list[list[float]]) -> Column:
