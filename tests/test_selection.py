@@ -55,3 +55,12 @@ def test_blind_rounds_are_judged_whole(spark, scratch_dir):
     for r in predictions.groupBy("round").agg({"*": "count", "capture_id": "min"}).collect():
         assert rounds[r["round"]]["rows"] == r["count(1)"]
     assert all(r["promote"] == (r["min_recall"] < 0.7 or r["macro_f1"] < 0.7) for r in rounds.values())
+
+
+def test_triage_forests_cover_their_classes(spark):
+    forests, report = selection.fit_triage_models(spark, data_dir("sf0.001"))
+    rows = {r["model"]: r for r in report.collect()}
+    assert list(rows) == ["binary", "family", "auth", "availability"]
+    assert rows["binary"]["classes"] == ["benign", "malicious"] and rows["binary"]["rows"] == rows["family"]["rows"]
+    assert rows["auth"]["rows"] + rows["availability"]["rows"] <= rows["family"]["rows"]
+    assert all(forest.classes == rows[name]["classes"] for name, forest in forests.items())
