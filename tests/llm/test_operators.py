@@ -39,6 +39,8 @@ def test_near_duplicates_equal_brute_force(spark):
             copy[at] = RNG.choice(WORDS)
         texts.append(" ".join(copy))
     texts += [" ".join(words(30)) for _ in range(20)]
+    short, footer = words(27), words(8)  # two copies that share each value with a longer, more widespread text
+    texts += [" ".join(w) for w in (short, short[:-1] + ["x"], short + footer, *(words(9) + footer for _ in range(10)))]
     sets = [shingles(t, 4) for t in texts]
     names = list(range(len(texts)))
     for _ in names:
