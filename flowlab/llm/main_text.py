@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements that never hold the main text.
-SKIPPED = frozenset("""applet aside audio button canvas datalist dialog embed footer form frame frameset head header
+SKIPPED = frozenset("""applet aside audio button canvas datalist dialog embed footer frame frameset head header
 iframe input math menu nav noembed noframes noscript object option script select style svg template textarea title
 video""".split())
-#: Words in an element's class, id or role that mark it as something beside the main text.
+#: Classes, ids and roles that mark an element as something beside the main text.
 SKIPPED_NAMES = frozenset("""ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies copyright disclaimer disqus footer header masthead menu modal nav navbar
 navigation newsletter notice notices outbrain overlay pager pagination popup promo promoted promotion related
 replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar
 widget""".split())
 #: Elements that stand on lines of their own.
-BLOCKS = frozenset("""address article blockquote body center dd details dir div dl dt fieldset figcaption figure h1 h2 h3
-h4 h5 h6 hgroup hr html legend li main ol p pre search section summary table tbody tfoot thead tr ul caption""".split())
+BLOCKS = frozenset("""address article blockquote body center dd details dir div dl dt fieldset figcaption figure form h1 h2
+h3 h4 h5 h6 hgroup hr html legend li main ol p pre search section summary table tbody tfoot thead tr ul caption""".split())
 #: Blocks that hold text rather than other blocks.
 TEXT_BLOCKS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tr".split())
 VOID = frozenset("area base basefont bgsound br col embed hr img input keygen link meta param source track wbr".split())
@@ -34,7 +34,6 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
 HOLDERS = frozenset("ul ol dl table menu dir body html select".split())
 #: Elements whose content is not markup.
 RAW = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_NAME = re.compile(r"[a-z]+")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 
@@ -50,7 +49,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     core of the article. The text is that of the element around the core: the ``article`` or ``main`` it lies
     in, or else the outermost element on its path to ``body`` that is denser than ``body`` itself. Elements that
     by their tag, class, id or role are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles or reader comments count nowhere.
+    styles or reader comments count nowhere. A class, id or role, or being a form, does not exclude an
+    ``article``, a ``main`` or an element that holds most of the page's text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
     one line feed in page order. Null and empty pages, and pages without main text, give an empty text. Broken
@@ -74,14 +74,15 @@ def extract(html: str | None) -> str:
         return ""
     page = _Page()
     page.read(html)
+    _leave_out_asides(page.root)
     return _text_of(_main_element(page.root))
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside")
 
-    def __init__(self, tag: str, parent: _Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Element | None, aside: bool = False):
+        self.tag, self.parent, self.aside = tag, parent, aside
         self.children: list[_Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
@@ -138,14 +139,15 @@ class _Page:
             if tag == "body" and self.at is self.root:
                 self._open(tag)
             return
-        if tag in SKIPPED or self._is_named_aside(attributes):
+        hidden, aside = self._marks(attributes)
+        if tag in SKIPPED or hidden:
             if tag not in VOID:
                 self.skipped.append(tag)
             self.at.children.append("\n" if tag not in VOID else " ")
         elif tag in VOID:
             self.at.children.append("\n" if tag == "hr" else " " if tag == "br" else "")
         else:
-            self._open(tag)
+            self._open(tag, tag not in ("article", "main") and (aside or tag == "form"))
 
     def end_tag(self, tag: str) -> None:
         if self.skipped:
@@ -162,17 +164,18 @@ class _Page:
         if not self.skipped:
             self.at.children.append(unescape(data).replace("\n", " "))
 
-    def _is_named_aside(self, attributes: str) -> bool:
+    def _marks(self, attributes: str) -> tuple[bool, bool]:
+        """Whether an element is hidden, and whether its names say that it is beside the main text."""
+        aside = False
         for key, value in _ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'").lower()
             if key == "hidden" or key == "aria-hidden" and value == "true":
-                return True
-            if key in ("class", "id", "role") and not SKIPPED_NAMES.isdisjoint(_NAME.findall(value)):
-                return True
-        return False
+                return True, aside
+            aside = aside or key in ("class", "id", "role") and not SKIPPED_NAMES.isdisjoint(value.split())
+        return False, aside
 
-    def _open(self, tag: str) -> None:
-        self.at.children.append(element := _Element(tag, self.at))
+    def _open(self, tag: str, aside: bool = False) -> None:
+        self.at.children.append(element := _Element(tag, self.at, aside))
         self.at = element
         self.open[tag] += 1
 
@@ -199,6 +202,19 @@ def _in_order(root: _Element) -> list[_Element]:
     return found
 
 
+def _leave_out_asides(root: _Element) -> None:
+    """Take out the elements marked as asides, except those that hold most of the page's text."""
+    elements = _in_order(root)
+    if not any(at.aside for at in elements):
+        return
+    chars: dict[int, int] = {}
+    for at in reversed(elements):
+        chars[id(at)] = sum(len(child.strip()) if isinstance(child, str) else chars[id(child)] for child in at.children)
+    for at in elements:
+        at.children = ["\n" if isinstance(child, _Element) and child.aside and 2 * chars[id(child)] <= chars[id(root)] else child
+                       for child in at.children]
+
+
 def _main_element(root: _Element) -> _Element:
     elements = _in_order(root)
     for at in reversed(elements):

@@ -127,6 +127,15 @@ def test_site_lines_are_dropped_above_the_ratio(spark):
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-3, 4, 5).astype(float).tolist()) for i in range(700)]
+@pytest.mark.parametrize("start, end", [
+    ('<article class="post category-search">', "</article>"), ('<main class="with-sidebar search">', "</main>"),
+    ('<div id="page" class="no-sidebar">', "</div>"), ('<div class="widget">', "</div>"), ("<form action=x>", "</form>")])
+def test_main_text_is_kept_whatever_its_wrapper_is_called(start, end):
+    page = f"""<html><body>{start}<div><p>A first paragraph of the story.</p><p>And a second one.</p></div>
+    <div class="share">Share</div><form><p>Your mail</p></form>{end}</body></html>"""
+    assert main_text.extract(page) == "A first paragraph of the story.\nAnd a second one."
+
+
     odd = [(800, None), (801, [1.0, None]), (802, [float("nan")]), (None, [1.0]), (803, []), (804, [2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got = nearest.nearest(table, table.where("vec_id % 50 = 0"), k=4, scale=1).collect()
