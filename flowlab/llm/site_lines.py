@@ -21,9 +21,10 @@ def without_site_lines(pages: DataFrame, most: float = 0.1, least_pages: int = 5
     ``page_id, site, text`` (the remaining lines, joined by line feeds), ``n_lines`` and ``n_dropped``.
 
     A line is compared without white space at its ends, and blank lines are left out. It counts once per page.
-    It is never dropped if it stands on fewer than `least_pages` pages of the site, since on a small site every
-    line is on a large share of pages. Pages without a site form a site of their own. Null and empty texts have
-    no lines. Repeated rows count as separate pages.
+    On fewer than `least_pages` pages, a small number is soon a large share. There a line is dropped only if it
+    stands on at least two pages and on more than half of the site's pages, as a small site's menu does. Pages
+    without a site are counted together, but since they need not belong together, their lines are only dropped
+    from `least_pages` pages on. Null and empty texts have no lines. Repeated rows count as separate pages.
 
     Counts per site and line are summed before they are shuffled, so neither a large site nor a frequent line
     gathers in one task. A site has few lines to drop: at most its mean number of lines per page divided by
@@ -33,9 +34,10 @@ def without_site_lines(pages: DataFrame, most: float = 0.1, least_pages: int = 5
     pages = stored(pages.select("page_id", "site", lines.alias("lines")), "page-lines")
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     on_pages = (pages.select("site", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
-                .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
+                .groupBy("site", "line").agg(F.count("*").alias("n")).where("n > 1 or n >= " + str(least_pages)))
     of = totals.withColumnRenamed("site", "of")
-    repeated = (on_pages.join(of, F.col("site").eqNullSafe(F.col("of"))).where(F.col("n") > most * F.col("pages"))
+    share = F.when(F.col("n") >= least_pages, most).when(F.col("of").isNotNull(), max(most, 0.5))
+    repeated = (on_pages.join(of, F.col("site").eqNullSafe(F.col("of"))).where(F.col("n") > share * F.col("pages"))
                 .groupBy("of").agg(F.collect_list("line").alias("repeated")))
     kept = F.filter("lines", lambda line: ~F.array_contains("repeated", F.xxhash64(line)))
     return (pages.join(stored(repeated, "site-lines"), F.col("site").eqNullSafe(F.col("of")), "left")

@@ -136,6 +136,21 @@ def test_main_text_is_kept_whatever_its_wrapper_is_called(start, end):
     assert main_text.extract(page) == "A first paragraph of the story.\nAnd a second one."
 
 
+def test_site_lines_are_dropped_above_the_ratio(spark):
+    rows = [(i, "a" if i < 20 else None, f"menu\nline {i}\n\n menu ", 1) for i in range(24)] + [(90, "a", None, 1)]
+    got = site_lines.without_site_lines(spark.createDataFrame(rows, "page_id long, site string, text string, pages int")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"line {i}" if i < 20 else f"menu\nline {i}\nmenu" for i in range(24)} | {90: ""}
+
+
+def test_lines_of_small_sites_are_dropped_if_on_most_pages(spark):
+    rows = [(i, site, f"menu\nline {i}" + "\nhalf" * (i % 2)) for i, site in enumerate(["two"] * 2 + ["four"] * 4 + ["one"])]
+    got = site_lines.without_site_lines(spark.createDataFrame(rows, "page_id long, site string, text string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"line {i}" + "\nhalf" * (i % 2) for i in range(6)} | {6: "menu\nline 6"}
+
+
+def test_nearest_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.integers(-3, 4, 5).astype(float).tolist()) for i in range(700)]
     odd = [(800, None), (801, [1.0, None]), (802, [float("nan")]), (None, [1.0]), (803, []), (804, [2.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     got = nearest.nearest(table, table.where("vec_id % 50 = 0"), k=4, scale=1).collect()
