@@ -60,9 +60,15 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
 
 
 def without_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents in which `find_items` finds no item, with all their columns."""
-    found = stored(find_items(docs, items, words, percent).select(F.col("doc_id").alias("found_id")).distinct(), "leaks")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The documents in which `find_items` finds no item, with all their columns.
+
+    Rows without a doc_id are judged one by one, each by its own text.
+    """
+    own = F.when(docs["doc_id"].isNull(), F.sha2(docs["text"].cast("string"), 256))
+    named = docs.select(F.struct(docs["doc_id"].alias("id"), own.alias("own")).alias("doc_id"), "text")
+    found = stored(find_items(named, items, words, percent)
+                   .select(F.col("doc_id.id").alias("found_id"), F.col("doc_id.own").alias("found_own")).distinct(), "leaks")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]) & own.eqNullSafe(found["found_own"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,15 @@ def test_items_are_found_in_long_documents(spark):
     assert left.columns == docs(spark, texts).columns and {r.doc_id for r in left.collect()} == {2, 3, 4, 5}
 
 
+def test_rows_without_an_id_are_judged_by_their_own_text(spark):
+    item = words(40)
+    texts = [" ".join(item[:22]), " ".join(item[18:]), " ".join(words(9) + item), None, "clean"]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    left = [r.text for r in decontamination.without_items(rows, items).collect()]
+    assert sorted(left, key=str) == sorted(texts[:2] + texts[3:], key=str)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = docs(spark, [None, ""] + [" ".join(words(RNG.randint(1, 60))) for _ in range(1500)])
     mix = mixing.mix_sources(rows).join(rows.select("doc_id", "source"), "doc_id").collect()
