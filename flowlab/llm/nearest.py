@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.session import stored
@@ -15,8 +15,6 @@ from flowlab.session import stored
 SHARD, BLOCK, LEAF = 4096, 1024, 256
 #: Blocks whose best matches a task holds before it passes them on.
 HELD_BLOCKS = 200
-#: Scaled components beyond this would not give exact scores.
-LARGEST = 1 << 22
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -32,9 +30,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     order of the best score that their boxes allow, and leaves out those that cannot reach the k-th best score
     so far. A task carries that score from shard to shard.
 
-    Rows without an id, null vectors, and vectors with a null, non-finite or huge component (from `LARGEST`
-    after scaling) take no part. A shorter vector counts as if zeros followed. Rows that repeat an id and a
-    vector count once.
+    Rows without an id, null vectors, and vectors with a null or non-finite component take no part. A shorter
+    vector counts as if zeros followed. Rows that repeat an id and a vector count once. Scaled components and
+    scores must fit in 64 bits; the job fails if one does not, rather than rank it wrongly.
     """
     shards = stored(_packed(_scaled(vectors, scale), SHARD, _shard), "vector-shards")
     blocks = stored(_packed(_scaled(queries, scale), BLOCK, _block), "query-blocks")
@@ -52,10 +50,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled(vectors: DataFrame, scale: int) -> DataFrame:
-    values = F.transform("embedding", lambda x: scale * x.cast("double"))
-    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(scale * x.cast("double")) < LARGEST, F.lit(False)))
+    def whole(x: Column) -> Column:
+        y = scale * x.cast("double")
+        return F.when(F.abs(y) < 2.0 ** 63, F.floor(y)).otherwise(F.raise_error(F.lit("a vector's component exceeds 64 bits")).cast("long"))
+
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return (vectors.where(F.col("vec_id").isNotNull() & usable)
-            .select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(values, lambda x: F.floor(x).cast("int")).alias("v"))
+            .select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", whole).alias("v"))
             .distinct())
 
 
@@ -63,21 +64,27 @@ def _packed(vectors: DataFrame, size: int, pack: Callable) -> DataFrame:
     """One row per group of about `size` vectors."""
     groups = vectors.count() // size + 1
     return (vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("part"))
-            .applyInArrow(pack, "part long, width int, ids binary, v binary, leaves binary, low binary, high binary"))
+            .applyInArrow(pack, "part long, width int, bytes int, ids binary, v binary, leaves binary, low binary, high binary"))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, column = table.column("vec_id").to_numpy(), table.column("v").combine_chunks()
     lengths = np.asarray(column.value_lengths())
-    out = np.zeros((len(ids), int(lengths.max())), np.int32)
+    out = np.zeros((len(ids), int(lengths.max())), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
     return ids, out
 
 
+def _largest(v: np.ndarray) -> int:
+    return max(int(v.max(initial=0)), -int(v.min(initial=0)))
+
+
 def _row(ids: np.ndarray, v: np.ndarray, leaves: list[int], low: list, high: list) -> pa.Table:
+    size = 4 if _largest(v) < 1 << 31 else 8
     data = [np.asarray(x, kind).tobytes() for x, kind in
-            ((ids, np.int64), (v, np.int32), (leaves, np.int32), (low, np.int32), (high, np.int32))]
-    return pa.table({"part": pa.array([int(ids.min())]), "width": pa.array([v.shape[1]], pa.int32())}
+            ((ids, np.int64), (v, f"i{size}"), (leaves, np.int32), (low, f"i{size}"), (high, f"i{size}"))]
+    return pa.table({"part": pa.array([int(ids.min())]), "width": pa.array([v.shape[1]], pa.int32()),
+                     "bytes": pa.array([size], pa.int32())}
                     | {name: pa.array([x], pa.binary()) for name, x in zip(("ids", "v", "leaves", "low", "high"), data)})
 
 
@@ -108,13 +115,17 @@ class _Best:
 
     def __init__(self, ids: np.ndarray, v: np.ndarray, k: int):
         self.ids, self.v, self.k = ids, v, k
-        self.limit = np.full(len(ids), -np.inf)  # the k-th best score
+        self.limit = np.full(len(ids), np.iinfo(np.int64).min)  # the k-th best score
         self.found = np.empty((3, 0), np.int64)  # query's row, score, vec_id
 
     def visit(self, ids: np.ndarray, v: np.ndarray, ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         width = min(v.shape[1], self.v.shape[1])
-        q, v, low, high = self.v[:, :width], v[:, :width], low[:, :width], high[:, :width]
+        # floats are fast and exact up to 2 ** 53; larger sums need integers, and beyond 64 bits those of Python
+        most = _largest(self.v) * _largest(v) * width
+        kind = np.float64 if most < 1 << 53 else np.int64 if most < 1 << 63 else object
+        q, v, low, high = (x[:, :width].astype(kind) for x in (self.v, v, low, high))
         reach = np.maximum(q, 0) @ high.T + np.minimum(q, 0) @ low.T
+        reach = np.maximum(reach, np.iinfo(np.int64).min)
         order = np.argsort(-reach, axis=1)
         for turn in range(len(ends)):  # each query's next best leaf
             leaf = order[:, turn]
@@ -124,7 +135,8 @@ class _Best:
             for at in np.unique(leaf[open_]):
                 rows = np.flatnonzero(open_ & (leaf == at))
                 span = slice(ends[at - 1] if at else 0, ends[at])
-                self._take(rows, q[rows] @ v[span].T, ids[span])
+                scores = q[rows] @ v[span].T
+                self._take(rows, scores.astype(np.int64) if kind is object else scores, ids[span])  # fails beyond 64 bits
 
     def _take(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         query, column = np.nonzero((scores >= self.limit[rows, None]) & (self.ids[rows, None] != ids))
@@ -144,8 +156,7 @@ class _Best:
 
 def _searcher(k: int) -> Callable:
     def read(row: dict, width: int, *of: str) -> list[np.ndarray]:
-        # products stay below LARGEST ** 2, so sums over up to 512 components are exact as floats, which are fast
-        return [np.frombuffer(row[name], np.int32).reshape(-1, width).astype(np.float64) for name in of]
+        return [np.frombuffer(row[name], f"i{row['bytes']}").reshape(-1, width) for name in of]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, _Best] = {}

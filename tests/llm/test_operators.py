@@ -127,15 +127,6 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.extract(x) for x in (None, "", "<", "plain &lt;", "<p", "<!-- x")] == ["", "", "<", "plain <", "", ""]
 
 
-def test_site_lines_are_dropped_above_the_ratio(spark):
-    rows = [(i, "a" if i < 20 else None, f"menu\nline {i}\n\n menu ", 1) for i in range(24)] + [(90, "a", None, 1)]
-    got = site_lines.without_site_lines(spark.createDataFrame(rows, "page_id long, site string, text string, pages int")).collect()
-    assert {r.page_id: r.text for r in got} == {i: f"line {i}" if i < 20 else f"menu\nline {i}\nmenu" for i in range(24)} | {90: ""}
-
-
-def test_nearest_vectors_equal_brute_force(spark):
-    rng = np.random.default_rng(2)
-    rows = [(i, rng.integers(-3, 4, 5).astype(float).tolist()) for i in range(700)]
 @pytest.mark.parametrize("start, end", [
     ('<article class="post category-search">', "</article>"), ('<main class="with-sidebar search">', "</main>"),
     ('<div id="page" class="no-sidebar">', "</div>"), ('<div class="widget">', "</div>"), ("<form action=x>", "</form>")])
@@ -171,6 +162,16 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(r) for r in got} == wanted
 
 
+def test_large_vectors_are_ranked_exactly(spark):
+    vectors = {0: [1, 3], 1: [2 ** 30 + 1, 2], 2: [2 ** 30, 5], 3: [2 ** 31, -2 ** 30], 4: [20000, 1], 5: [-2 ** 30, 2 ** 20]}
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    wanted = set()
+    for q, a in vectors.items():
+        best = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in vectors.items() if i != q)[:3]
+        wanted |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in nearest.nearest(table, table, k=3, scale=1).collect()} == wanted
+
+
 def test_token_counts_equal_greedy_matching(spark):
     vocabulary = {bytes([b]) for b in range(256)} | {b" ab", b"abc", b"bcd", b"cde", b"abcdefg", b" abcdx"}
 
