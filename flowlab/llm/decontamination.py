@@ -33,22 +33,23 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     Within a task, fixed-size bit maps decide which shingles can belong to an item at all. Only those leave
     the task and are joined to the items, so neither side is ever held whole.
 
-    Texts that are null or have no words contain nothing. Items with fewer than `words` words have no full
-    shingle and are never found. Repeated rows change nothing; rows that share an id count as one document,
+    Texts that are null or have no words contain nothing. An item with fewer than `words` words is found where a
+    document contains its whole word sequence. Repeated rows change nothing; rows that share an id count as one document,
     and rows without an id count as one more. Items with equal ids but different texts are searched apart,
     and the best match is returned.
     """
     items = items.select(F.col("item_id"), F.col("text").cast("string").alias("text")).distinct()
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text")
     shingles = items.mapInArrow(_item_shingles(words), f"item {items.schema['item'].dataType.simpleString()}, "
-                                "n_shingles long, place long, value long")
+                                "length long, n_shingles long, place long, value long")
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1  # of the items in the same size partition
     may_miss = F.floor(largest * (100 - percent) / 100)
     shingles = stored(shingles.withColumn("in_sketch", F.col("place") <= may_miss), "item-shingles")
+    lengths = [row.length for row in shingles.select("length").distinct().collect()]  # at most `words`
     sketch_map, item_map = _bit_map(shingles.where("in_sketch")), _bit_map(shingles)
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    found = docs.mapInArrow(_probe(words, sketch_map, item_map), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+    found = docs.mapInArrow(_probe(lengths, sketch_map, item_map), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                             "value long").distinct()
     return (found.join(shingles, "value").groupBy("doc_id", "item")
             .agg(F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n_found"), F.max("in_sketch").alias("candidate"))
@@ -93,36 +94,40 @@ def _in_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each chunk: its first row, the shingle values and the row of each; only rows with a full shingle."""
+def _shingles(texts: pa.Array, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each chunk and shingle length: the shingle values, the row of each and that row's number of words.
+
+    A row with fewer words has its whole word sequence as one shingle.
+    """
     for first, _, data, offsets in text_chunks(texts):
         starts, ends, rows = word_bounds(data, offsets)
-        values, bounds = shingle_hashes(word_hashes(data, starts, ends), rows, words)
-        counts = np.diff(bounds)
-        owner = np.repeat(np.arange(len(counts)), counts)
-        full = np.repeat(np.diff(rows) >= words, counts)
-        yield first, values[full].view(np.int64), owner[full] + first
+        hashes = word_hashes(data, starts, ends)
+        for length in lengths:
+            values, bounds = shingle_hashes(hashes, rows, length)
+            owner = np.repeat(np.arange(len(rows) - 1), np.diff(bounds))
+            yield values.view(np.int64), owner + first, np.diff(rows)[owner]
 
 
 def _item_shingles(words: int) -> Callable:
     """Each item's distinct shingles, with their place in ascending order."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, values, owner in _shingles(batch.column("text"), words):
-                owner, values = np.unique(np.stack([owner, values]), axis=1) if len(values) else (owner, values)
+            for values, owner, n_words in _shingles(batch.column("text"), [words]):
+                owner, values, length = (np.unique(np.stack([owner, values, np.minimum(n_words, words)]), axis=1)
+                                         if len(values) else (owner, values, n_words))
                 firsts = np.searchsorted(owner, owner)
                 n = np.searchsorted(owner, owner, side="right") - firsts
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("item").take(pa.array(owner)), pa.array(n), pa.array(np.arange(len(owner)) - firsts),
-                     pa.array(values)], ["item", "n_shingles", "place", "value"])
+                    [batch.column("item").take(pa.array(owner)), pa.array(length), pa.array(n), pa.array(np.arange(len(owner)) - firsts),
+                     pa.array(values)], ["item", "length", "n_shingles", "place", "value"])
     return make
 
 
-def _probe(words: int, sketch_map: np.ndarray, item_map: np.ndarray) -> Callable:
+def _probe(lengths: list[int], sketch_map: np.ndarray, item_map: np.ndarray) -> Callable:
     """The shingles of each document that may belong to an item, for documents that may hold a sketch value."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, values, owner in _shingles(batch.column("text"), words):
+            for values, owner, _ in _shingles(batch.column("text"), lengths):
                 known = _in_map(item_map, values)
                 values, owner = values[known], owner[known]
                 hit = np.isin(owner, owner[_in_map(sketch_map, values)])

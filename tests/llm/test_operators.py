@@ -60,9 +60,9 @@ def test_items_are_found_in_long_documents(spark):
     texts = [" ".join(words(5000) + item + words(5000)), " ".join(changed), " ".join(item[:20]), None, "", short]
     items = spark.createDataFrame([(1, " ".join(item)), (1, " ".join(item)), (2, short), (3, None)], "item_id long, text string")
     found = decontamination.find_items(docs(spark, texts), items).collect()
-    assert {(r.doc_id, r.item_id, r.n_found) for r in found} == {(0, 1, 36), (1, 1, 34)}
+    assert {(r.doc_id, r.item_id, r.n_found) for r in found} == {(0, 1, 36), (1, 1, 34), (5, 2, 1)}
     left = decontamination.without_items(docs(spark, texts), items)
-    assert left.columns == docs(spark, texts).columns and {r.doc_id for r in left.collect()} == {2, 3, 4, 5}
+    assert left.columns == docs(spark, texts).columns and {r.doc_id for r in left.collect()} == {2, 3, 4}
 
 
 def test_rows_without_an_id_are_judged_by_their_own_text(spark):
