@@ -46,7 +46,8 @@ def without_repeats(docs: DataFrame, words: int = 20) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("at"), F.col("doc_id").cast("long"),
                        F.col("text").cast("string"))
     seeds = stored(docs.select("at", "text").mapInArrow(_seeds(words), "at long, anchor long, seed long"), "seeds")
-    shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # stored, as adaptive execution splits a frequent anchor's seeds only if the join reads both sides anew
+    shared = stored(seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     seeds = stored(seeds.join(shared, "anchor", "left_semi"), "shared-seeds")
     firsts = stored(seeds.groupBy("anchor", "seed").agg(F.min("at").alias("first"), F.max("at").alias("last")), "first-seeds")
     repeats = (seeds.join(firsts.where("first < last").select("anchor", "seed", "first"), ["anchor", "seed"])
@@ -56,6 +57,7 @@ def without_repeats(docs: DataFrame, words: int = 20) -> DataFrame:
     ends = firsts.join(mixed, "anchor", "left_semi").groupBy(F.col("first").alias("at")).agg(F.collect_set("seed").alias("seeds"))
     windows = stored(docs.select("at", "text").join(ends, "at").mapInArrow(_windows(words), "at long, window long"), "windows")
     firsts = windows.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    firsts = stored(firsts, "first-windows")
     extended = (windows.join(firsts, "window").where("first < at")
                 .groupBy("at").agg(F.collect_set("window").alias("windows")))
 
