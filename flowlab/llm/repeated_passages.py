@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm.shingles import mix, text_chunks, word_bounds, word_hashes
+from flowlab.llm.shingles import mix, powers, text_chunks, word_bounds, word_hashes
 from flowlab.session import stored
 
 ANCHOR_WORDS = 6
@@ -86,7 +86,7 @@ class _Seeds:
     @classmethod
     def of(cls, words: np.ndarray, rows: np.ndarray, length: int) -> _Seeds:
         """`words` are fingerprints and `rows` the first word of each text, with one more for the end."""
-        up, down = _powers(_BASE, len(words) + 1), _powers(_BASE_INVERSE, len(words) + 1)
+        up, down = powers(_BASE, len(words) + 1), powers(_BASE_INVERSE, len(words) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])])
 
         def passage(first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -116,12 +116,6 @@ class _Seeds:
         return np.repeat(self.first[chosen], count) + inner, np.repeat(self.row[chosen], count)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def _chunks(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """The texts of a batch in parts: first and end row, bytes, start and end of each word, each row's first word, seeds."""
     for first, end, data, offsets in text_chunks(batch.column("text")):

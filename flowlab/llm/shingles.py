@@ -27,13 +27,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int) -> np.ndarray:
-    out = np.full(_BLOCK, base, dtype=np.uint64)
-    out[0] = 1
+def powers(base: int, n: int) -> np.ndarray:
+    """The first `n` powers of `base`, from 1 on, modulo 2**64."""
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_BASE), _powers(_BASE_INVERSE)
+_UP, _DOWN = powers(_BASE, _BLOCK), powers(_BASE_INVERSE, _BLOCK)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 _BYTE_VALUE, _CASED_VALUE = mix(_LOWER + np.uint64(1)), mix(np.arange(1, 257, dtype=np.uint64))
