@@ -6,7 +6,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from html import unescape
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +16,21 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold the main text.
 SKIPPED = frozenset("""applet aside audio button canvas datalist dialog embed footer frame frameset head header
-iframe input math menu nav noembed noframes noscript object option script select style svg template textarea title
+iframe input menu nav noembed noframes noscript object option script select style svg template textarea title
 video""".split())
-#: Classes, ids and roles that mark an element as something beside the main text.
-SKIPPED_NAMES = frozenset("""ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-complementary contentinfo cookie cookies copyright disclaimer disqus footer header masthead menu modal nav navbar
-navigation newsletter notice notices outbrain overlay pager pagination popup promo promoted promotion related
-replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe taboola toolbar
-widget""".split())
+#: Classes, ids and roles of page parts beside the main text. Some themes also give such names to what holds the article.
+LAYOUT_NAMES = frozenset("""banner breadcrumb breadcrumbs complementary contentinfo footer header masthead menu modal nav
+navbar navigation overlay pager pagination search sidebar signup skip toolbar widget""".split())
+#: Those of comments, adverts, notices and the like, which never hold the article.
+BESIDE_NAMES = frozenset("""ad ads adsense advert advertisement adverts alert comment comments cookie cookies copyright
+disclaimer disqus newsletter notice notices outbrain popup promo promoted promotion related replies reply respond share
+sharing social sponsor sponsored subscribe taboola""".split())
+#: Parts of a name that only say what a page is like, as in "no-sidebar" or "comments-open".
+MODIFIERS = frozenset("closed disabled enabled free has is no off on open with without".split())
 #: Elements that stand on lines of their own.
-BLOCKS = frozenset("""address article blockquote body center dd details dir div dl dt fieldset figcaption figure form h1 h2
-h3 h4 h5 h6 hgroup hr html legend li main ol p pre search section summary table tbody tfoot thead tr ul caption""".split())
+BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
+footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody tfoot
+thead tr ul caption""".split())
 #: Blocks that hold text rather than other blocks.
 TEXT_BLOCKS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tr".split())
 VOID = frozenset("area base basefont bgsound br col embed hr img input keygen link meta param source track wbr".split())
@@ -47,10 +53,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     Every element gets a density: its characters per tag, lowered as the share of link text in it rises. An
     element's density sum adds up the densities of its children, and the element with the largest sum is the
     core of the article. The text is that of the element around the core: the ``article`` or ``main`` it lies
-    in, or else the outermost element on its path to ``body`` that is denser than ``body`` itself. Elements that
-    by their tag, class, id or role are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles or reader comments count nowhere. A class, id or role, or being a form, does not exclude an
-    ``article``, a ``main`` or an element that holds most of the page's text.
+    in, or else the outermost element on its path to ``body`` that is denser than ``body`` itself. Parts of the same
+    kind beside it, and headings right above it, belong to it. Lists of links in it do not.
+
+    Elements that by their tag, class, id or role are menus, headers, footers, sidebars, notices, adverts, forms,
+    scripts, styles or reader comments count nowhere, however long they are. A name or being a form does not exclude an
+    ``article``, a ``main``, an element with one of these or with the page's title heading in it, or the part of a page's
+    layout that holds most of its text where no element is marked up as the article.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
     one line feed in page order. Null and empty pages, and pages without main text, give an empty text. Broken
@@ -72,17 +81,21 @@ def extract(html: str | None) -> str:
     """The main text of one page."""
     if not html:
         return ""
-    page = _Page()
-    page.read(html)
-    _leave_out_asides(page.root)
-    return _text_of(_main_element(page.root))
+    text = ""
+    for whole_names in (False, True):  # if parts of names exclude everything, only whole ones count
+        page = _Page()
+        page.read(html)
+        _leave_out_asides(page.root, whole_names)
+        if text := "\n".join(filter(None, map(_text_of, _main_elements(page.root)))):
+            break
+    return text
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "aside")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "names")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Element | None, names: tuple[str, ...] = ()):
+        self.tag, self.parent, self.names = tag, parent, names
         self.children: list[_Element | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
@@ -139,15 +152,15 @@ class _Page:
             if tag == "body" and self.at is self.root:
                 self._open(tag)
             return
-        hidden, aside = self._marks(attributes)
+        hidden, names = _names(attributes)
         if tag in SKIPPED or hidden:
             if tag not in VOID:
                 self.skipped.append(tag)
-            self.at.children.append("\n" if tag not in VOID else " ")
+            self.at.children.append("\n" if tag in BLOCKS else " ")
         elif tag in VOID:
             self.at.children.append("\n" if tag == "hr" else " " if tag == "br" else "")
         else:
-            self._open(tag, tag not in ("article", "main") and (aside or tag == "form"))
+            self._open(tag, names)
 
     def end_tag(self, tag: str) -> None:
         if self.skipped:
@@ -164,18 +177,8 @@ class _Page:
         if not self.skipped:
             self.at.children.append(unescape(data).replace("\n", " "))
 
-    def _marks(self, attributes: str) -> tuple[bool, bool]:
-        """Whether an element is hidden, and whether its names say that it is beside the main text."""
-        aside = False
-        for key, value in _ATTRIBUTE.findall(attributes):
-            key, value = key.lower(), value.strip("\"'").lower()
-            if key == "hidden" or key == "aria-hidden" and value == "true":
-                return True, aside
-            aside = aside or key in ("class", "id", "role") and not SKIPPED_NAMES.isdisjoint(value.split())
-        return False, aside
-
-    def _open(self, tag: str, aside: bool = False) -> None:
-        self.at.children.append(element := _Element(tag, self.at, aside))
+    def _open(self, tag: str, names: tuple[str, ...] = ()) -> None:
+        self.at.children.append(element := _Element(tag, self.at, names))
         self.at = element
         self.open[tag] += 1
 
@@ -202,20 +205,53 @@ def _in_order(root: _Element) -> list[_Element]:
     return found
 
 
-def _leave_out_asides(root: _Element) -> None:
-    """Take out the elements marked as asides, except those that hold most of the page's text."""
+def _names(attributes: str) -> tuple[bool, tuple[str, ...]]:
+    """Whether an element is hidden, and its classes, ids and roles."""
+    names: list[str] = []
+    for key, value in _ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), value.strip("\"'").lower()
+        if key == "hidden" or key == "aria-hidden" and value == "true":
+            return True, ()
+        if key in ("class", "id", "role"):
+            names += value.split()
+    return False, tuple(names)
+
+
+def _is_named(at: _Element, kind: frozenset[str], whole: bool) -> bool:
+    """Whether one of the element's names, or unless `whole` is set its first or last part, is of a kind."""
+    for name in at.names:
+        parts = [name] if whole else re.split("[-_]+", name)
+        if name in kind or (parts[0] in kind or parts[-1] in kind) and MODIFIERS.isdisjoint(parts):
+            return True
+    return False
+
+
+def _leave_out_asides(root: _Element, whole_names: bool) -> None:
+    """Take out what is named as something beside the main text, unless it holds the article."""
     elements = _in_order(root)
-    if not any(at.aside for at in elements):
-        return
     chars: dict[int, int] = {}
+    marks: dict[int, int] = {}  # 1 for elements with an article in them, 2 and more for those with the main element or title
     for at in reversed(elements):
-        chars[id(at)] = sum(len(child.strip()) if isinstance(child, str) else chars[id(child)] for child in at.children)
+        inner = [child for child in at.children if isinstance(child, _Element)]
+        chars[id(at)] = sum(len(child.strip()) for child in at.children if isinstance(child, str)) + sum(chars[id(c)] for c in inner)
+        marks[id(at)] = reduce(or_, (marks[id(c)] for c in inner), {"article": 1, "main": 2, "h1": 2}.get(at.tag, 0))
+
+    def is_aside(at: _Element) -> bool:
+        if at.tag in ("article", "main", "body") or marks[id(at)] > 1:
+            return False
+        if _is_named(at, BESIDE_NAMES, whole_names):
+            return True
+        if at.tag != "form" and not _is_named(at, LAYOUT_NAMES, whole_names) or marks[id(at)]:
+            return False
+        return marks[id(root)] > 0 or 2 * chars[id(at)] <= chars[id(root)]
+
     for at in elements:
-        at.children = ["\n" if isinstance(child, _Element) and child.aside and 2 * chars[id(child)] <= chars[id(root)] else child
+        at.children = [("\n" if child.tag in BLOCKS else " ") if isinstance(child, _Element) and is_aside(child) else child
                        for child in at.children]
 
 
-def _main_element(root: _Element) -> _Element:
+def _main_elements(root: _Element) -> list[_Element]:
+    """The elements that make up the article, in page order."""
     elements = _in_order(root)
     for at in reversed(elements):
         at.tags += 1
@@ -236,11 +272,32 @@ def _main_element(root: _Element) -> _Element:
     path = [core]
     while path[-1].parent and path[-1] is not body:
         path.append(path[-1].parent)
-    for at in path:
-        if at.tag in ("article", "main"):
-            return at
     denser = [at for at in path if density[id(at)] > density[id(body)]]
-    return denser[-1] if denser else body
+    main = next((at for at in path if at.tag in ("article", "main")), denser[-1] if denser else body)
+    for at in _in_order(main):
+        at.children = ["\n" if isinstance(child, _Element) and _is_link_list(child) else child for child in at.children]
+    return _with_parts(main, path)
+
+
+def _is_link_list(at: _Element) -> bool:
+    """Whether an element holds several links and next to nothing else, as a menu does."""
+    return at.tag in BLOCKS and at.tag not in TEXT_BLOCKS and at.link_tags >= 3 and 10 * at.link_chars >= 9 * at.chars
+
+
+def _with_parts(main: _Element, path: list[_Element]) -> list[_Element]:
+    """The main element with further parts of the same kind beside it, and with the headings above them."""
+    if not main.parent or main.tag == "body":
+        return [main]
+    found: list[_Element] = []
+    for at in reversed(path[path.index(main):]):
+        beside = [child for child in at.parent.children if isinstance(child, _Element)] if at.parent and at.tag != "body" else []
+        before = beside[:beside.index(at)] if at in beside else []
+        if at is main:
+            found += [child for child in beside if child is main or child.tag == main.tag and (main.tag == "article" or main.names and child.names == main.names)
+                      or child in before and child.tag in ("h1", "h2")]
+        else:
+            found += [child for child in before if child.tag == "h1"]
+    return found
 
 
 def _density(at: _Element, body_share: float) -> float:

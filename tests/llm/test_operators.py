@@ -136,6 +136,31 @@ def test_main_text_is_kept_whatever_its_wrapper_is_called(start, end):
     assert main_text.extract(page) == "A first paragraph of the story.\nAnd a second one."
 
 
+ARTICLE = "<h1>Title</h1><p>A short story.</p>"
+COMMENTS = "".join(f"<li><article><p>Reader {i} has a long opinion on this story and on all the others.</p></article></li>" for i in range(12))
+
+
+@pytest.mark.parametrize("body, text", [
+    # comments that are longer than the article, beside it and in it
+    (f'<div class="post">{ARTICLE}</div><div class="comments"><ol>{COMMENTS}</ol></div>', "Title\nA short story."),
+    (f'<article>{ARTICLE}<div id="comments"><ol>{COMMENTS}</ol></div></article>', "Title\nA short story."),
+    (f'<div id="story"><p>A short story.</p></div><ol class="comment-list">{COMMENTS}</ol>', "A short story."),
+    # names of several parts
+    *[(f'<article class="post comments-open">{ARTICLE}<div class="{name}"><p>Something else.</p></div></article>', "Title\nA short story.")
+      for name in ("comment-list", "related-posts", "ad-slot", "cookie-notice", "x sidebar_left")],
+    (f'<article>{ARTICLE}<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul></article>', "Title\nA short story."),
+    # what belongs to the article
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p></article>", "Let x=1 hold."),
+    ("<article><p>Press<button>OK</button>here.</p></article>", "Press here."),
+    ('<div><h1>Title</h1><div class="text"><p>A first paragraph.</p><p>And a second one.</p></div></div>', "Title\nA first paragraph.\nAnd a second one."),
+    ("<h1>Title</h1><article><p>A short story.</p></article>", "Title\nA short story."),
+    ('<article><p>Part one of it.</p></article><div class="ad">Buy!</div><article><p>Part two.</p></article>', "Part one of it.\nPart two."),
+])
+def test_main_text_is_the_whole_article_and_nothing_else(body, text):
+    page = f'<html><body><nav><a href="/">Home</a></nav>{body}<footer>Imprint</footer></body></html>'
+    assert main_text.extract(page) == text
+
+
 def test_site_lines_are_dropped_above_the_ratio(spark):
     rows = [(i, "a" if i < 20 else None, f"menu\nline {i}\n\n menu ", 1) for i in range(24)] + [(90, "a", None, 1)]
     got = site_lines.without_site_lines(spark.createDataFrame(rows, "page_id long, site string, text string, pages int")).collect()
