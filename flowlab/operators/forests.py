@@ -64,13 +64,13 @@ class Inputs:
             raise MissingFeatures(f"the model needs {len(missing)} features that the flows lack: {', '.join(missing)}")
 
 
-def fit_inputs(training: DataFrame) -> Inputs:
-    """Medians of the rows of usage 'train', and the features that still vary once these fill the gaps."""
+def fit_inputs(training: DataFrame, measures: Sequence[str] = MEASURES) -> Inputs:
+    """Medians of the rows of usage 'train', and those of `measures` that still vary once these fill the gaps."""
     values = P.feature_values(training)
     medians = stored(P.exact_medians(values), "medians")
     kept = P.constant_features(values, medians).where("kept").join(medians, "feature").select("feature", "median").collect()
     kept = {r["feature"]: r["median"] for r in kept}  # a row per feature
-    names = [n for n in MEASURES if n in kept]
+    names = [n for n in measures if n in kept]
     return Inputs(names, [kept[n] for n in names])
 
 
