@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators import triage as T
+from flowlab.operators.assembly import FLOW_COLUMNS, FLOW_PROTOCOLS, merged_flows, partial_flows
 from flowlab.operators.labelling import label_by_stem
 from flowlab.operators.taxonomy import load_taxonomy
 from flowlab.operators.truth import capture_truth
 from flowlab.session import checkpoint_root
-from flowlab.sources.tables import FLOWS, OUTPUTS, read_manifest, read_taxonomy, stream_table
+from flowlab.sources.tables import FLOWS, OUTPUTS, PACKETS, read_manifest, read_taxonomy, stream_table
 from flowlab.functions.columns import stem_of_csv
 from flowlab.functions.flow_schema import FILE_COLUMN
 from flowlab.plans.triage import TRIAGE_INPUT, TRIAGE_PER_FLOW_SQL
@@ -124,6 +125,37 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_from_counts(spark.read.parquet(os.path.join(run_dir, "alerts")))
 
 
+# ---------------------------------------------------------------- flows from packets
+def start_assemble_flows(spark: SparkSession, data_dir: str, run_dir: str) -> None:
+    """Add the partial flows of newly landed packets to those of earlier ones.
+
+    A batch costs as much as its own packets, and one that is run again replaces what it wrote. Packets may be late by any
+    time, so which ones have been seen is kept for good; this state is spread by packet_id.
+    """
+    packets = stream_table(spark, data_dir, PACKETS).where(F.col("proto").isin(*FLOW_PROTOCOLS)).dropDuplicates(["packet_id"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        partial_flows(batch).write.mode("overwrite").parquet(os.path.join(run_dir, "partial_flows", f"batch={batch_id}"))
+
+    (packets.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(run_dir, "packets_checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def assembled_flows(spark: SparkSession, run_dir: str) -> DataFrame:
+    """All flows as far as packets have landed. They are final once no more packets can follow: until then, late ones may
+    still extend a flow or join two."""
+    return merged_flows(spark.read.parquet(os.path.join(run_dir, "partial_flows")).drop("batch")).select(*FLOW_COLUMNS)
+
+
+def stream_assemble_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of flows, written once all landed packets have been processed."""
+    run_dir = new_run_dir(spark, "assemble-flows")
+    start_assemble_flows(spark, data_dir, run_dir)
+    flows = os.path.join(run_dir, "flows")
+    assembled_flows(spark, run_dir).write.parquet(flows)
+    return spark.read.parquet(flows)
+
+
 # ---------------------------------------------------------------- reference SQL
 STREAM_TRIAGE_SQL = f"SELECT {', '.join(TRIAGE_COLUMNS)} FROM ({TRIAGE_PER_FLOW_SQL})"
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from flowlab.plans import flows, triage
+from flowlab.plans import flows, packets, triage
 from flowlab.streaming import jobs as J
 from tests.conftest import assert_rows_match, data_dir, duckdb_rows
 
@@ -61,3 +62,17 @@ def test_restart_with_new_file_keeps_each_output_once(spark, scratch_dir):
     got = spark.read.parquet(os.path.join(run_dir, "triage"))
     assert got.count() == got.select("output_id").distinct().count()
     assert_rows_match(_rows(got.select(*J.T.PER_FLOW_COLUMNS)), _rows(triage.triage_per_flow(spark, data_dir("odd"))))
+
+
+def test_packets_that_land_late_and_twice_join_their_flows(spark, scratch_dir):
+    """Packets land in any order in four files, some twice; the job is stopped and run again between them."""
+    table = pq.read_table(os.path.join(data_dir("odd"), "packet_records.parquet"))
+    order = np.random.default_rng(3).permutation(table.num_rows)
+    land, run_dir = os.path.join(scratch_dir, "packet_records.parquet"), os.path.join(scratch_dir, "run")
+    os.makedirs(land)
+    for i, part in enumerate(np.array_split(order, 4)):
+        pq.write_table(table.take(np.concatenate([part, order[:50]])), os.path.join(land, f"part-{i}.parquet"))
+        if i != 1:
+            J.start_assemble_flows(spark, scratch_dir, run_dir)
+    J.start_assemble_flows(spark, scratch_dir, run_dir)
+    assert_rows_match(_rows(J.assembled_flows(spark, run_dir)), _rows(packets.assemble_flows(spark, data_dir("odd"))))
