@@ -9,6 +9,7 @@ report, dropped columns).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,8 +120,13 @@ def build_dataset_version(spark: SparkSession, data_dir: str, promoted=D.DEFAULT
 
 
 def write_dataset_version(spark: SparkSession, data_dir: str, out_dir: str, feature_list_name: str = EXPORT_LIST,
-                          promoted=D.DEFAULT_PROMOTED) -> dict[str, str]:
-    """Persist a dataset version with a copy of its feature list and the list's leakage audit."""
+                          promoted: Sequence[str] | None = None) -> dict[str, str]:
+    """Persist a dataset version with a copy of its feature list and the list's leakage audit.
+
+    Unless `promoted` names them, the blind rounds that failed their gate join the version.
+    """
+    if promoted is None:
+        promoted = sorted(r["manifest_name"] for r in failed_rounds(spark, data_dir).collect())  # a few rounds
     paths = {k: os.path.join(out_dir, k) for k in ("version", "features", "leakage_audit")}
     build_dataset_version(spark, data_dir, promoted).write.mode("overwrite").partitionBy("dataset_source").parquet(paths["version"])
     cleaned = FT.clean_lists(read_feature_lists(spark, data_dir))
