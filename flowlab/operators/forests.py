@@ -26,8 +26,6 @@ from flowlab.session import stored
 TREES, SEED, MAX_BINS = 30, 42, 64
 #: Forests trained at the same time; each one is a series of short Spark jobs.
 PARALLEL_FITS = 4
-#: For random splits, each feature is shown this many times, each time cut at this many random places.
-COPIES, CUTS = 4, 3
 
 
 class MissingFeatures(ValueError):
@@ -36,12 +34,19 @@ class MissingFeatures(ValueError):
 
 @dataclass(frozen=True)
 class Candidate:
-    """A forest configuration: tree depth, fewest rows in a leaf, and whether splits fall at random places."""
+    """A forest configuration: tree depth, fewest rows in a leaf, and whether splits fall at random places.
+
+    For random splits, each feature has a pool of `copies` times `cuts` random places. Trees without `bootstrap` see all rows.
+    """
 
     name: str
     depth: int
     leaf: int
     random_cuts: bool = False
+    trees: int = TREES
+    bootstrap: bool = True
+    copies: int = 4
+    cuts: int = 3
 
 
 CANDIDATES = (Candidate("rf_d12_l3", 12, 3), Candidate("rf_d10_l3", 10, 3), Candidate("rf_d8_l5", 8, 5),
@@ -85,7 +90,7 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Every row with ``probabilities`` and ``prediction``, the first class with the largest one."""
-        scored = self.model.transform(rows.withColumn("_vector", _vector(self.cuts)))
+        scored = self.model.transform(rows.withColumn("_vector", _vector(self.cuts, len(self.inputs.names))))
         scored = scored.select(*rows.columns, vector_to_array("_probability").alias("probabilities"))
         best = F.array_position("probabilities", F.array_max("probabilities"))
         return scored.withColumn("prediction", F.element_at(F.lit(self.classes), best.cast("int")))
@@ -115,11 +120,11 @@ def fit_forest(rows: DataFrame, inputs: Inputs, classes: Sequence[str], candidat
     counts = rows.groupBy(label).count().collect()  # a row per class
     weight = {r[label]: sum(c["count"] for c in counts) / (len(counts) * r["count"]) for r in counts}
     weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
-    cuts = _random_cuts(rows, len(inputs.names)) if candidate.random_cuts else []
-    rows = rows.select(label, _vector(cuts).alias("_vector"), weights[F.col(label)].alias("_weight"))
+    cuts = _random_cuts(rows, len(inputs.names), candidate) if candidate.random_cuts else []
+    rows = rows.select(label, _vector(cuts, len(inputs.names)).alias("_vector"), weights[F.col(label)].alias("_weight"))
     rows = StringIndexerModel.from_labels(list(classes), label, "_label").transform(rows)
     forest = RandomForestClassifier(featuresCol="_vector", labelCol="_label", weightCol="_weight", probabilityCol="_probability",
-                                    predictionCol="_prediction", rawPredictionCol="_raw", numTrees=TREES, seed=SEED,
+                                    predictionCol="_prediction", rawPredictionCol="_raw", numTrees=candidate.trees, seed=SEED, bootstrap=candidate.bootstrap,
                                     maxDepth=candidate.depth, minInstancesPerNode=candidate.leaf, maxBins=MAX_BINS)
     return Forest(forest.fit(rows), inputs, list(classes), cuts)
 
@@ -150,18 +155,18 @@ def cross_predictions(rows: DataFrame, inputs: Inputs, classes: Sequence[str], c
                       lambda forest, left_out: forest.predict(rows.where(left_out)).drop("features"))
 
 
-def _vector(cuts: list[list[float]]) -> Column:
+def _vector(cuts: list[list[float]], n_features: int) -> Column:
     """The model's input: the features, or for each copy of a feature how many of its cut points lie below the value."""
     if not cuts:
         return array_to_vector("features")
-    copies = F.flatten(F.array_repeat("features", COPIES))
+    copies = F.flatten(F.array_repeat("features", len(cuts) // n_features))
     return array_to_vector(F.zip_with(copies, F.lit(cuts), lambda v, c: F.size(F.filter(c, lambda at: v > at)).cast("double")))
 
 
-def _random_cuts(rows: DataFrame, n_features: int) -> list[list[float]]:
+def _random_cuts(rows: DataFrame, n_features: int, candidate: Candidate) -> list[list[float]]:
     """Random cut points for every copy of every feature, drawn from its quantiles."""
     levels = [i / 64 for i in range(64)]
     quantiles = (rows.select(F.posexplode("features").alias("place", "value")).groupBy("place")
                  .agg(F.percentile_approx("value", levels, 1000).alias("q")).collect())  # a row per feature
     quantiles, draw = {r["place"]: r["q"] for r in quantiles}, random.Random(SEED)
-    return [sorted(draw.sample(quantiles[i], CUTS)) for _ in range(COPIES) for i in range(n_features)]
+    return [sorted(draw.sample(quantiles[i], candidate.cuts)) for _ in range(candidate.copies) for i in range(n_features)]

@@ -1,45 +1,75 @@
-"""Held-out forests: the laws a fitted model must satisfy on the test captures (held-out accuracy)."""
+"""Models judged on test captures, and the checks of what their quality rests on."""
 
 from __future__ import annotations
 
-from flowlab.operators import models as operators
+import pytest
+
+from flowlab.operators import forests as FO
 from flowlab.plans import models
 from flowlab.plans.datasets import build_training_set
 from tests.conftest import data_dir
 
+SMALL = FO.Candidate("small", 5, 1, trees=10)
+
+
+@pytest.fixture(scope="module")
+def split(spark):
+    # made-up rows: the first feature tells the class, the second is noise
+    rows = [("train" if i % 3 else "test", "abc"[i % 7 % 3], [float(i % 7 % 3) * 4 + i % 2, float(i * 37 % 11)]) for i in range(420)]
+    rows = spark.createDataFrame(rows, "usage string, Attack_Type string, features array<double>")
+    return models.Split(rows, FO.Inputs(["x", "noise"], [0.0, 0.0]), ["a", "b", "c"])
 
-def test_holdout_forest_laws(spark):
+
+def test_holdout_forest_laws(spark, scratch_dir):
     d = data_dir("sf0.1")
-    report = models.holdout_forest(spark, d).collect()
+    paths = models.write_holdout_forest(spark, d, f"{scratch_dir}/holdout", FO.Candidate("small", 12, 1))
+    report = spark.read.parquet(paths["report"]).collect()
     test = build_training_set(spark, d).where("usage = 'test'")
     n = test.count()
     counts = {r["Attack_Type"]: r["count"] for r in test.groupBy("Attack_Type").count().collect()}
-    assert sum(r["support"] for r in report) == n
+    assert n and sum(r["support"] for r in report) == n == spark.read.parquet(paths["predictions"]).count()
     assert {r["class"]: r["support"] for r in report if r["support"] > 0} == counts
     accuracy = sum(r["recall"] * r["support"] for r in report) / n
     assert accuracy > max(counts.values()) / n
     assert all(0.0 <= r[k] <= 1.0 for r in report for k in ("precision", "recall", "f1"))
+    gate = spark.read.parquet(paths["gate"]).first()
+    assert gate["test_accuracy"] == pytest.approx(accuracy) and (gate["verdict"] == "approved") == (not gate["failed"])
 
 
-def test_holdout_binary_forest_counts(spark):
+def test_holdout_binary_forest_counts(spark, scratch_dir):
     d = data_dir("sf0.1")
-    cm = {(r["truth"], r["pred"]): r["n"] for r in models.holdout_binary_forest(spark, d).collect()}
-    assert set(cm) == {(0, 0), (0, 1), (1, 0), (1, 1)}
-    labelled = build_training_set(spark, d).where("usage = 'test' AND Label IS NOT NULL")
-    assert sum(cm.values()) == labelled.count()
-    hits = cm[(0, 0)] + cm[(1, 1)]
-    assert hits / sum(cm.values()) > 0.9
+    paths = models.write_holdout_binary_forest(spark, d, f"{scratch_dir}/binary", FO.Candidate("small", 12, 1))
+    rows = spark.read.parquet(paths["predictions"]).collect()
+    assert len(rows) == build_training_set(spark, d).where("usage = 'test' AND Label IS NOT NULL").count() > 0
+    assert sum(str(r["Label"]) == r["prediction"] for r in rows) / len(rows) > 0.9
 
 
-def test_no_test_captures_give_empty_counts(spark):
-    d = data_dir("sf0.01")
-    if build_training_set(spark, d).where("usage = 'test'").count() == 0:
-        assert all(r["n"] == 0 for r in models.holdout_binary_forest(spark, d).collect())
+def test_rows_with_unseen_or_null_labels_are_scored(spark):
+    train = spark.createDataFrame([([float(i)], "high" if i > 5 else "low") for i in range(12)], "features array<double>, kind string")
+    new = spark.createDataFrame([([1.0], "low"), ([9.0], "other"), ([9.0], None)], "features array<double>, kind string")
+    forest = FO.fit_forest(train, FO.Inputs(["x"], [0.0]), ["high", "low"], SMALL, "kind")
+    assert sorted((r.features[0], r.prediction) for r in forest.predict(new).collect()) == [(1.0, "low"), (9.0, "high"), (9.0, "high")]
 
 
-def test_rows_with_unseen_or_null_labels_are_scored(spark):
-    train = spark.createDataFrame([(float(i), "high" if i > 5 else "low", 1.0) for i in range(12)], "x double, kind string, weight double")
-    new = spark.createDataFrame([(1.0, "low"), (9.0, "other"), (9.0, None)], "x double, kind string")
-    model = operators.forest_pipeline(["x"], "kind", trees=5).fit(train)
-    scored = operators.predicted_labels(model, new, "kind").collect()
-    assert sorted((r.x, r.pred) for r in scored) == [(1.0, "low"), (9.0, "high"), (9.0, "high")]
+def test_shuffled_labels_keep_their_counts_and_teach_nothing(split):
+    got = {r.variant: r for r in models.shuffle_check(split, SMALL).collect()}
+    assert got["real"].train_label_counts == got["shuffled"].train_label_counts == "a:120,b:80,c:80"
+    assert got["real"].macro_f1 > 0.99 and got["shuffled"].macro_f1 < 0.6
+
+
+def test_dependence_limits(spark):
+    rows = [("no_ports", 0.5), ("with_ports", 0.61), ("top10", 0.54), ("same", 0.52)]
+    quality = spark.createDataFrame([(n, 0.0, f, 0.0) for n, f in rows], "feature_set string, accuracy double, weighted_f1 double, macro_f1 double")
+    assert {r.feature_set: r.verdict for r in models.dependence(quality).collect()} == {
+        "no_ports": "small", "with_ports": "strong", "top10": "moderate", "same": "small"}
+
+
+def test_network_learns_from_scaled_features(split):
+    rows = models.network_predictions(split, 60).collect()
+    assert len(rows) == split.test.count() and sum(r.prediction == r.Attack_Type for r in rows) > 0.95 * len(rows)
+
+
+def test_trees_with_random_splits_see_all_rows(split):
+    forest = FO.fit_forest(split.train, split.inputs, split.classes, models.EXTRA_TREES)
+    assert len(forest.cuts) == 64 and len({tuple(c) for c in forest.cuts}) > 8
+    assert forest.predict(split.test).where("prediction = Attack_Type").count() > 0.95 * split.test.count()
