@@ -75,7 +75,9 @@ def _plan(sizes: DataFrame, weights: tuple[int, ...], share: float, repeats: int
                             (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     for level in range(1, LEVELS + 1):
         bounds = stored(_narrowed(sizes, bounds, level), "bounds")
-    return stored(sources.join(bounds, _same_source()).drop("source", "budget"), "plan")
+    # a source that gives nothing beyond whole times takes no document once more, not even one without words
+    bound = F.when(F.col("target") > F.col("whole") * F.col("source_size"), F.col("bound")).otherwise(0)
+    return stored(sources.join(bounds, _same_source()).drop("source", "budget").withColumn("bound", bound), "plan")
 
 
 def _targets(sizes: DataFrame, weights: tuple[int, ...], share: float, repeats: int) -> DataFrame:

@@ -73,7 +73,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that their groups keep, with all their columns."""
     copies = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(stored(copies.distinct(), "copies"), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    copies = stored(copies.distinct(), "copies")
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,17 @@ def test_mix_comes_near_its_targets(spark):
     assert {r.doc_id: r["count"] for r in copies} == {r.doc_id: r.copies for r in mix if r.copies}
 
 
+def test_documents_without_words_are_not_taken_more_often_than_others(spark):
+    rows = [(i, "" if i % 2 else "w " * 50, "a" if i < 60 else "b") for i in range(400)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.copies for r in mix if r.source_size == 1500} == {2} and max(r.copies for r in mix) == 2
+
+
+def test_documents_may_have_any_further_columns(spark):
+    rows = spark.createDataFrame([(1, "a b c", 1), (2, "a b c", 1)], "doc_id long, text string, copy_id long")
+    assert [tuple(r) for r in near_duplicates.without_near_duplicates(rows).collect()] == [(1, "a b c", 1)]
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
     model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
