@@ -22,8 +22,8 @@ LEAST_QUALITY = 0.3
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
     weights = quality.quality_weights(spark, docs, data_dir)
-    scored = quality.score(docs, weights, into="pipeline_quality_score")
-    return scored.where(F.col("pipeline_quality_score") >= LEAST_QUALITY).drop("pipeline_quality_score")
+    score = "quality" + "_" * max(map(len, docs.columns))  # a name that no column has
+    return quality.score(docs, weights, into=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
