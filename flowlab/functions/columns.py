@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,24 +91,3 @@ def sorted_items(probs: Column, names: list[str]) -> Column:
 def item_text(item: Column) -> Column:
     """'class:0.1234' with exactly four decimals."""
     return F.when(item.isNotNull(), F.concat(item["name"], F.lit(":"), F.format_string("%.4f", item["p"])))
-
-
-def prob_at(probs: Column, names: list[str], name: str) -> Column:
-    """Probability of ``name`` in a list aligned with ``names`` (null when the name is not listed)."""
-    if name not in names:
-        return F.lit(None).cast("double")
-    return F.element_at(probs, names.index(name) + 1)
-
-
-def map_of(df: DataFrame, names: list[str], value) -> Column:
-    """map<string,double> keyed by column name, in the given order."""
-    parts: list[Column] = []
-    for n in names:
-        parts.append(F.lit(n))
-        parts.append(value(n))
-    return F.create_map(*parts)
-
-
-def most_frequent(value: Column, count: Column) -> Column:
-    """Aggregate: value with the highest count, ties by value ascending (use after a per-value count)."""
-    return F.min_by(value, F.struct((-count).alias("neg_n"), value.alias("v")))

@@ -166,16 +166,6 @@ def scaling(values: DataFrame, medians: DataFrame) -> DataFrame:
     return imp.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
-def scale(rows: DataFrame, params: DataFrame) -> DataFrame:
-    """Measures scaled as (x - mean) / std, or x - mean where std is 0."""
-    p = {r["feature"]: (r["mean"], r["std"]) for r in params.collect()}
-    mean = F.create_map(*[x for k, (m, _) in p.items() for x in (F.lit(k), F.lit(m))])
-    std = F.create_map(*[x for k, (_, s) in p.items() for x in (F.lit(k), F.lit(s))])
-    scaled = F.transform_values("measures", lambda k, v: F.when(
-        F.element_at(std, k) > 0, (v - F.element_at(mean, k)) / F.element_at(std, k)).otherwise(v - F.element_at(mean, k)))
-    return rows.withColumn("measures", scaled)
-
-
 def class_weights(training: DataFrame, usage: str = "train") -> DataFrame:
     """(Attack_Type, rows, weight) with weight = n / (k * rows) over the classes present."""
     per_class = training.where(F.col("usage") == usage).groupBy("Attack_Type").agg(F.count(F.lit(1)).alias("rows"))

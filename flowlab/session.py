@@ -1,4 +1,4 @@
-"""Session helpers: building a session for command-line runs and locating the shared checkpoint folder."""
+"""Session helpers: the shared checkpoint folder, and results that are stored there."""
 
 from __future__ import annotations
 
@@ -7,26 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
-
-def build_session(app_name: str = "flowlab", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with adaptive execution on and the web UI off."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder named by ``spark.checkpoint.dir``; every job that cuts lineage or keeps state writes below it.
