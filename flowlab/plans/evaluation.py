@@ -15,7 +15,7 @@ from flowlab.functions.columns import round_half_up, safe_ratio
 from flowlab.operators import metrics as M
 from flowlab.operators.joins import join_dimension
 from flowlab.operators.running import running_totals
-from flowlab.operators.scoring import distinct_outputs, scored_rows, with_remap
+from flowlab.operators.scoring import scored_rows, with_remap
 from flowlab.operators.taxonomy import load_taxonomy
 from flowlab.operators.truth import capture_manifests, capture_truth
 from flowlab.plans.oracle_sql import SCORED_CTE, stats_cte, summary_select
