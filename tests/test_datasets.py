@@ -42,3 +42,12 @@ def test_missing_test_split_is_fatal(spark):
     if training.where("usage = 'test'").count() == 0:
         with pytest.raises(DS.DatasetError):
             DS.check_splits(training)
+
+
+def test_rounds_that_failed_join_the_next_version(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    paths = DS.write_dataset_version(spark, d, f"{scratch_dir}/version")
+    failed = {r["manifest_name"] for r in DS.failed_rounds(spark, d).collect()}
+    tags = {r["dataset_source"] for r in spark.read.parquet(paths["version"]).select("dataset_source").distinct().collect()}
+    assert failed and {t.removesuffix("_hardcase") for t in tags if t.endswith("_hardcase")} <= failed
+    assert spark.read.parquet(paths["version"]).count() == DS.build_dataset_version(spark, d, sorted(failed)).count()
