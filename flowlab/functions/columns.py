@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 # Anything else (inf/nan spellings, '1d', '1_000', 'N/A', empty) is not a number.
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# A time as flow files write it.
+TIME_TEXT = r"^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+
 # Leading and trailing white space: spaces, tabs, carriage returns, newlines.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -47,6 +50,12 @@ def raw_double(col: Column, data_type: T.DataType) -> Column:
     return col.cast("double")
 
 
+def seconds_of(col: Column) -> Column:
+    """Seconds since 1970 of a time written as yyyy-MM-dd HH:mm:ss, whatever the session's time zone; null for other text."""
+    clock = F.substring(col, 12, 2).cast("long") * 3600 + F.substring(col, 15, 2).cast("long") * 60 + F.substring(col, 18, 2).cast("long")
+    return F.when(col.rlike(TIME_TEXT), F.unix_date(F.substring(col, 1, 10).try_cast("date")) * F.lit(86400) + clock)
+
+
 def stem_of_pcap(col: Column) -> Column:
     """Capture id of a manifest file name: every literal '.pcap' removed."""
     return F.replace(col, F.lit(".pcap"), F.lit(""))

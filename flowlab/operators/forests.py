@@ -79,6 +79,17 @@ def fit_inputs(training: DataFrame, measures: Sequence[str] = MEASURES) -> Input
     return Inputs(names, [kept[n] for n in names])
 
 
+def fit_inputs_once(rows: DataFrame, measures: Sequence[str] = MEASURES) -> Inputs:
+    """As `fit_inputs`, in one pass over ``values``, an array with a value or null for each of `measures`.
+
+    Medians are those of `percentile_approx`: their rank is off by at most one row in 10,000. For jobs that fit many times.
+    """
+    value = [F.col("values")[i] for i in range(len(measures))]
+    found = rows.agg(F.array(*[F.percentile_approx(v, 0.5) for v in value]), F.array(*[F.min(v) < F.max(v) for v in value])).first()
+    kept = [(n, median) for n, median, varies in zip(measures, *found) if varies]
+    return Inputs([n for n, _ in kept], [median for _, median in kept])
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. `classes` is the order of its probabilities."""

@@ -23,7 +23,7 @@ UNION = "union"    # labels occurring as truth or as prediction
 TRUTH = "truth"    # labels occurring as truth
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on key columns with null equal to null (a null fold or group is a group of its own)."""
     keys = list(keys)
     if not keys:
@@ -49,7 +49,7 @@ def complete_confusion(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
               .groupBy(*by).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("pair")))).alias("labels")))
     pairs = (labels.select(*by, F.explode("labels").alias("truth"), "labels")
              .select(*by, "truth", F.explode("labels").alias("pred")))
-    return (_join_on_keys(pairs, cm, [*by, "truth", "pred"], "left")
+    return (join_on_keys(pairs, cm, [*by, "truth", "pred"], "left")
             .select(*by, "truth", "pred", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
@@ -72,7 +72,7 @@ def class_stats(cm: DataFrame, by: Sequence[str] = (), labels: str | Sequence[st
     elif labels != UNION:
         wanted = F.array(*[F.lit(c) for c in labels])
         groups = cm.select(*by).distinct().select(*by, F.explode(wanted).alias("class"))
-        counts = (_join_on_keys(groups, counts, [*by, "class"], "left")
+        counts = (join_on_keys(groups, counts, [*by, "class"], "left")
                   .select(*by, "class", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                           for c in ("tp", "support", "predicted")]))
     precision = safe_ratio(F.col("tp"), F.col("predicted"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowlab.functions.columns import round_half_up, safe_ratio
 from flowlab.operators import metrics as M
 from flowlab.operators.joins import join_dimension
+from flowlab.operators.resampling import metric_ranges
 from flowlab.operators.running import running_totals
 from flowlab.operators.scoring import scored_rows, with_remap
 from flowlab.operators.taxonomy import load_taxonomy
@@ -112,6 +113,13 @@ def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARY_METRICS_SQL = "WITH " + SCORED_CTE + "," + stats_cte("run_id, phase", "scored") + summary_select("run_id, phase")
 
 
+# ---------------------------------------------------------------- metric_confidence
+def metric_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, phase and metric: its value, and the range that it would mostly stay in with other captures."""
+    by_capture = [*RUN_PHASE, "capture_id"]
+    return metric_ranges(M.confusion(scored(spark, data_dir), "truth", "pred_subtype", by_capture), RUN_PHASE)
+
+
 # ---------------------------------------------------------------- multi_level_metrics
 def multi_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of one prediction table at four views: subtype, binary, family (remapped) and malicious-only.

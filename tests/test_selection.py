@@ -57,6 +57,19 @@ def test_blind_rounds_are_judged_whole(spark, scratch_dir):
     assert all(r["promote"] == (r["min_recall"] < 0.7 or r["macro_f1"] < 0.7) for r in rounds.values())
 
 
+def test_release_gate_ranks_by_lowest_recall(spark):
+    # class figures made up for the test: weak has the better macro F1, but misses more of one class
+    stats = spark.createDataFrame([(c, k, tp, 100, 100, tp / 100, tp / 100, tp / 100) for c, k, tp in (
+        ("good", "a", 80), ("good", "b", 80), ("gap", "a", 80), ("gap", "b", 80), ("weak", "a", 69), ("weak", "b", 99))],
+        "candidate string, class string, tp long, support long, predicted long, precision double, recall double, f1 double")
+    accuracies = spark.createDataFrame([(c, r, t, 0.8) for c, r, t in (("good", "01", 0.9), ("good", "02", 0.7), ("gap", "01", 1.0), ("gap", "02", 1.02),
+                                                                       ("weak", "01", 0.8))], "candidate string, round_id string, train_acc double, val_acc double")
+    rows = selection.release_gate(stats, accuracies).orderBy("rank").collect()
+    assert [(r.candidate, r["rank"], r.verdict) for r in rows] == [("good", 1, "approved"), ("gap", 2, "rejected"), ("weak", 3, "rejected")]
+    assert [round(r.mean_gap, 9) for r in rows] == [0.0, 0.21, 0.0] and rows[0].accuracy == pytest.approx(0.8)
+    assert [r.selection_score for r in rows] == pytest.approx([2.4, 2.4 - 0.105, 2 * 0.69 + 0.84])
+
+
 def test_triage_forests_cover_their_classes(spark):
     forests, report = selection.fit_triage_models(spark, data_dir("sf0.001"))
     rows = {r["model"]: r for r in report.collect()}
