@@ -88,7 +88,7 @@ def label_by_substring(flows: DataFrame, truth: DataFrame):
                 .agg(F.count("capture_id").alias("n_matches"),
                      F.sort_array(F.collect_list("capture_id")).alias("matching_ids")))
     unique = per_file.where(F.col("n_matches") == 1).select(FILE_COLUMN, F.element_at("matching_ids", 1).alias("capture_id"))
-    dim = unique.join(F.broadcast(truth_dimension(truth)), "capture_id", "inner")
+    dim = join_dimension(unique, truth_dimension(truth), "capture_id")
     joined = join_dimension(flows.drop(EXTRACTOR_LABEL), dim, FILE_COLUMN, "inner")
     rejects = per_file.where(F.col("n_matches") != 1)
     return labelled_projection(flows, joined), rejects

@@ -28,6 +28,10 @@ from flowlab.sources.tables import read_feature_lists, read_flows, read_manifest
 # Minimum flows per class: (critical below, warning below) for train and test.
 GATE_THRESHOLDS = {"train": (20, 50), "test": (5, 15)}
 EXPORT_LIST = "no_ports_v7"
+#: Layouts of the analysis tool: the saved list of features, and the columns after these.
+LAYOUTS = {"multiclass": (EXPORT_LIST, ["capture_id", "Label", "Attack_Type"]),
+           "binary": (EXPORT_LIST, ["capture_id", "Attack_Type", "Label", "Binary_Class"]),
+           "multiclass_top10": ("top10_v7", ["capture_id", "Label", "Attack_Type"])}
 PROMOTION_RUN = "rf_d12_l3"
 
 
@@ -192,6 +196,24 @@ def write_analysis_export(spark: SparkSession, data_dir: str, out_dir: str, list
     return path
 
 
+def write_analysis_layouts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the training set for an analysis tool in all `LAYOUTS`, as CSV files with a header, test rows apart from training rows.
+
+    Features come in the order of the saved list, without those that are null everywhere, then the columns of the layout.
+    """
+    lists, training = FT.clean_lists(read_feature_lists(spark, data_dir)), build_training_set(spark, data_dir)
+    binary = F.when(F.col("Label") == 0, "benign").when(F.col("Label") == 1, "malicious").alias("Binary_Class")
+    first = training.select(F.map_keys("measures").alias("names")).first()
+    present, paths = set(first["names"]) if first else set(), {}
+    for layout, (list_name, columns) in LAYOUTS.items():
+        features = [F.col("measures")[n].alias(n) for n in FT.feature_list(lists, list_name) if n in present]
+        for split in D.SPLITS:
+            paths[f"{layout}_{split}"] = path = os.path.join(out_dir, f"{layout}_{split}")
+            rows = training.where(F.col("usage") == split)
+            rows.select(*features, *[binary if c == "Binary_Class" else c for c in columns]).write.option("header", True).csv(path)
+    return paths
+
+
 # ---------------------------------------------------------------- reference SQL
 _CLEAN_COLS = ",\n     ".join(f"{clean_sql('f.' + n, n in RATE_TEXT)} AS {n}" for n in MEASURES)
 _IDS = ", ".join(f"f.{c}" for c in FLOW_IDENTITY)

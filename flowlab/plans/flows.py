@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ C2_PORT = 4444
 GATEWAY_HOST = "172.30.0.10"
 
 
+class NothingLabelled(RuntimeError):
+    """No flow file belongs to a labelled capture."""
+
+
 def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_truth(read_manifest(spark, data_dir), read_taxonomy(spark, data_dir))
 
@@ -72,6 +78,26 @@ def substring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def write_labelled_flows(spark: SparkSession, data_dir: str, out_dir: str, by_stem: bool = True) -> dict[str, str]:
+    """Write the labelled flows by usage, the files that got no label, and the captures without flows.
+
+    Files are matched by equal stem, or else by the one capture id that their name contains. It is an error if none matches.
+    """
+    flows, truth = read_flows(spark, data_dir), _truth(spark, data_dir)
+    labelled, rejects = (LB.label_by_stem(flows, truth), LB.unmatched_files_by_stem(flows, truth)) if by_stem else LB.label_by_substring(flows, truth)
+    if labelled.isEmpty():
+        raise NothingLabelled(f"no flow file of {data_dir} matches a labelled capture")
+    paths = {k: f"{out_dir}/{k}" for k in ("flows", "rejects", "captures_without_flows")}
+    labelled.write.partitionBy("usage").parquet(paths["flows"])
+    rejects.write.parquet(paths["rejects"])
+    missing = LB.manifest_missing(read_manifest(spark, data_dir), flows).where("side = 'manifest'")
+    missing.select(F.col("name").alias("capture_id")).write.parquet(paths["captures_without_flows"])
+    without = spark.read.parquet(paths["captures_without_flows"]).count()
+    if without:
+        warnings.warn(f"{without} captures have no flow file; they are listed in {paths['captures_without_flows']}", stacklevel=2)
+    return paths
+
+
 def manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest captures that cannot be labelled (unknown class or conflicting rows)."""
     return manifest_rejects_of(read_manifest(spark, data_dir), read_taxonomy(spark, data_dir))
