@@ -70,6 +70,23 @@ def test_release_gate_ranks_by_lowest_recall(spark):
     assert [r.selection_score for r in rows] == pytest.approx([2.4, 2.4 - 0.105, 2 * 0.69 + 0.84])
 
 
+def test_release_keeps_every_row_and_the_first_forest(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(FO, "CANDIDATES", tuple(FO.Candidate(f"small{d}", d, 3, trees=2) for d in (2, 5)))
+    folder = data_dir("sf0.001")
+    paths = selection.write_round_release(spark, folder, f"{scratch_dir}/release")
+    gate = {r.candidate: r for r in spark.read.parquet(paths["gate"]).collect()}
+    rounds = selection.leave_one_round_out(spark, folder).collect()
+    rows = selection.build_dataset_version(spark, folder).count()
+    for name, r in gate.items():
+        own = [x for x in rounds if x.candidate == name]
+        assert sum(x.rows for x in own) == rows and r.min_recall <= r.accuracy
+        assert r.accuracy == pytest.approx(sum(x.rows * x.val_acc for x in own) / rows)
+        assert r.mean_gap == pytest.approx(sum(x.gap for x in own) / len(own))
+    assert sorted(r["rank"] for r in gate.values()) == [1, 2]
+    assert spark.read.parquet(paths["confusion"]).groupBy("candidate").sum("n").first()[1] == rows
+    assert FO.load_forest(spark, paths["model"]).classes
+
+
 def test_triage_forests_cover_their_classes(spark):
     forests, report = selection.fit_triage_models(spark, data_dir("sf0.001"))
     rows = {r["model"]: r for r in report.collect()}
