@@ -21,6 +21,9 @@ BLOBS = "capture_blobs"
 OUTPUTS = "detector_outputs"
 PACKETS = "packet_records"
 
+#: Size of the files that one batch of a stream takes at most; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -68,10 +71,13 @@ def located(spark: SparkSession, *parts: str) -> tuple[JavaObject, JavaObject]:
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a stream, whether it is one file or a folder of part files; new files are picked up as they land."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A table read as a stream, whether it is one file or a folder of part files; new files are picked up as they land.
+
+    Files that wait are taken together up to `bytes_per_trigger`, as every batch has its own fixed cost.
+    """
     schema = read_table(spark, data_dir, name).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     path, files = located(spark, table_path(data_dir, name))
     if files.getFileStatus(path).isDirectory():
         return stream.parquet(table_path(data_dir, name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import numpy as np
@@ -76,3 +77,19 @@ def test_packets_that_land_late_and_twice_join_their_flows(spark, scratch_dir):
             J.start_assemble_flows(spark, scratch_dir, run_dir)
     J.start_assemble_flows(spark, scratch_dir, run_dir)
     assert_rows_match(_rows(J.assembled_flows(spark, run_dir)), _rows(packets.assemble_flows(spark, data_dir("odd"))))
+
+
+@pytest.mark.parametrize("start,name", [
+    (J.start_alerts, "detector_outputs"),
+])
+def test_waiting_files_are_taken_together(spark, scratch_dir, start, name):
+    for f in os.listdir(data_dir("odd")):
+        if f != f"{name}.parquet":
+            os.symlink(os.path.join(data_dir("odd"), f), os.path.join(scratch_dir, f))
+    table, parts = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet")), os.path.join(scratch_dir, f"{name}.parquet")
+    os.makedirs(parts)
+    for i, at in enumerate(np.array_split(np.arange(table.num_rows), 3)):
+        pq.write_table(table.take(at), os.path.join(parts, f"part-{i}.parquet"))
+    run_dir = os.path.join(scratch_dir, "run")
+    start(spark, scratch_dir, run_dir)
+    assert {os.path.basename(f) for f in glob.glob(f"{run_dir}/*_checkpoint/commits/[0-9]*")} == {"0"}
