@@ -82,6 +82,7 @@ def test_packets_that_land_late_and_twice_join_their_flows(spark, scratch_dir):
 @pytest.mark.parametrize("start,name", [
     (J.start_alerts, "detector_outputs"),
     (J.start_triage, "detector_outputs"),
+    (J.start_assemble_flows, "packet_records"),
 ])
 def test_waiting_files_are_taken_together(spark, scratch_dir, start, name):
     for f in os.listdir(data_dir("odd")):
