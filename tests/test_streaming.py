@@ -83,6 +83,7 @@ def test_packets_that_land_late_and_twice_join_their_flows(spark, scratch_dir):
     (J.start_alerts, "detector_outputs"),
     (J.start_triage, "detector_outputs"),
     (J.start_assemble_flows, "packet_records"),
+    (J.start_label_flows, "flow_records"),
 ])
 def test_waiting_files_are_taken_together(spark, scratch_dir, start, name):
     for f in os.listdir(data_dir("odd")):
