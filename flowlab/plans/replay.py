@@ -28,7 +28,7 @@ def write_replay(spark: SparkSession, flows: DataFrame, manifest: DataFrame, tax
     paths = {k: f"{out_dir}/{k}" for k in ("rounds", "predictions", "models", "version")}
     names = manifest_entries(manifest).where(F.col("manifest_name").startswith(BLIND_PREFIX)).select("manifest_name").distinct()
     names = sorted(r["manifest_name"] for r in names.collect())  # a few rounds
-    rows = stored(D.dataset_version(flows, manifest, capture_truth(manifest, taxonomy), names), "replay")
+    rows = stored(D.version_values(flows, manifest, capture_truth(manifest, taxonomy), names), "replay")
     sizes = {r["dataset_source"]: r["count"] for r in rows.groupBy("dataset_source").count().collect()}
     classes = load_taxonomy(taxonomy).classes
     learned = [tag for tag in dict.fromkeys(tag for _, tag in D.VERSION_SOURCES) if tag in sizes]
@@ -40,7 +40,7 @@ def write_replay(spark: SparkSession, flows: DataFrame, manifest: DataFrame, tax
         if forest is None:
             training = rows.where(F.col("dataset_source").isin(*learned))
             inputs = FO.fit_inputs(training.withColumn("usage", F.lit("train")))
-            featured = stored(rows.select("capture_id", "dataset_source", "Attack_Type", inputs.array(lambda n: F.col("measures")[n]).alias("features")), "replay")
+            featured = stored(rows.select("capture_id", "dataset_source", "Attack_Type", inputs.from_values().alias("features")), "replay")
             forest = FO.fit_forest(featured.where(F.col("dataset_source").isin(*learned)), inputs, classes, candidate)
         forest.save(spark, f"{paths['models']}/{name}")
         scored = forest.predict(featured.where(F.col("dataset_source") == tag)).drop("features", "dataset_source")
@@ -52,7 +52,7 @@ def write_replay(spark: SparkSession, flows: DataFrame, manifest: DataFrame, tax
             forest = None
     spark.createDataFrame(report, "round string, train_rows long, rows long, accuracy double, macro_f1 double, min_recall double, "
                           "verdict string").write.parquet(paths["rounds"])
-    rows.where(F.col("dataset_source").isin(*learned)).write.partitionBy("dataset_source").parquet(paths["version"])
+    D.with_measures(rows.where(F.col("dataset_source").isin(*learned))).write.partitionBy("dataset_source").parquet(paths["version"])
     return paths
 
 

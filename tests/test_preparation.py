@@ -6,6 +6,8 @@ import bisect
 
 import pytest
 
+from flowlab.functions.flow_schema import MEASURES
+from flowlab.operators.forests import Inputs
 from flowlab.operators import preparation as P
 from flowlab.plans import flows
 from flowlab.plans import preparation as PR
@@ -80,3 +82,19 @@ def test_group_folds_need_two_groups(spark):
     one = spark.createDataFrame([("c1", 3)], "capture_id string, rows long")
     with pytest.raises(P.PreparationError):
         P.group_folds(one)
+
+
+def test_medians_of_arrays_equal_those_of_single_values(spark):
+    # Columns made up for the test: ties, an even count between two values, one value only, nulls only, and many values.
+    columns = [[5, 1, 1, 1, 9, 3, 3, 7], [1, 2, None, None, 3, 4], [2, 2, None], [None], list(range(50_001))]
+    rows = [([float(c[i]) if i < len(c) and c[i] is not None else None for c in columns],) for i in range(50_001)]
+    rows = spark.createDataFrame(rows, "values array<double>").repartition(5)
+    assert P.array_medians(rows) == {0: (3.0, True), 1: (2.5, True), 2: (2.0, False), 4: (25_000.0, True)}
+    assert P.array_medians(rows.limit(0)) == {}
+
+
+def test_features_come_from_their_places_with_gaps_filled(spark):
+    names = [MEASURES[1], MEASURES[4]]
+    rows = spark.createDataFrame([([float(i) for i in range(len(MEASURES))],), ([None] * len(MEASURES),)], "values array<double>")
+    got = rows.select(Inputs(names, [10.0, 40.0]).from_values().alias("features")).collect()
+    assert sorted(r.features for r in got) == [[1.0, 4.0], [10.0, 40.0]]
