@@ -38,6 +38,11 @@ def test_saved_forest_predicts_alike(spark, scratch_dir, candidate):
     assert abs(sum(shares.values()) - 1) < 1e-9 and shares["flow_duration"] > shares["pkt_len_mean"]
 
 
+def test_training_keeps_the_place_of_each_row(spark):
+    rows = _rows(spark, [(0, "low" if i < 50 else "high", [float(i), 0.0]) for i in range(100)])
+    assert FO.fit_forest(rows, INPUTS, ["high", "low"], PLAIN).model.getCacheNodeIds()
+
+
 def test_flows_without_a_feature_are_an_error_and_gaps_are_filled(spark):
     rows = _rows(spark, [(0, "low" if i < 50 else "high", [float(i), 0.0]) for i in range(100)])
     forest = FO.fit_forest(rows, INPUTS, ["high", "low"], PLAIN)
