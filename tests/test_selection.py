@@ -43,6 +43,13 @@ def test_training_keeps_the_place_of_each_row(spark):
     assert FO.fit_forest(rows, INPUTS, ["high", "low"], PLAIN).model.getCacheNodeIds()
 
 
+def test_random_splits_are_counted_by_block(spark):
+    rows = _rows(spark, [(0, "a", [1.0, 5.0]), (0, "a", [2.5, float("nan")]), (0, "a", [-1.0, 6.0])]).coalesce(1)
+    made = rows.select(FO._vector([[0.0, 1.0], [5.0, 5.5], [2.0, 3.0], [7.0, 8.0]], 2).alias("v"))
+    assert [list(r.v) for r in made.collect()] == [[1, 0, 0, 0], [2, 2, 1, 2], [0, 2, 0, 0]]
+    assert "ArrowEvalPython" in made._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flows_without_a_feature_are_an_error_and_gaps_are_filled(spark):
     rows = _rows(spark, [(0, "low" if i < 50 else "high", [float(i), 0.0]) for i in range(100)])
     forest = FO.fit_forest(rows, INPUTS, ["high", "low"], PLAIN)
