@@ -50,6 +50,13 @@ def test_random_splits_are_counted_by_block(spark):
     assert "ArrowEvalPython" in made._jdf.queryExecution().executedPlan().toString()
 
 
+def test_training_rows_are_held_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(FO, "PART_BYTES", 1000)
+    rows = spark.range(100).coalesce(2)
+    assert [FO._in_parts(rows, size).rdd.getNumPartitions() for size in (0, 1500, 4001)] == [2, 2, 5]
+    assert FO._in_parts(rows, 4001).count() == 100
+
+
 def test_flows_without_a_feature_are_an_error_and_gaps_are_filled(spark):
     rows = _rows(spark, [(0, "low" if i < 50 else "high", [float(i), 0.0]) for i in range(100)])
     forest = FO.fit_forest(rows, INPUTS, ["high", "low"], PLAIN)
