@@ -5,9 +5,10 @@ from __future__ import annotations
 import bisect
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlab.functions.flow_schema import MEASURES
-from flowlab.operators.forests import Inputs
+from flowlab.operators.forests import Inputs, fit_inputs_once
 from flowlab.operators import preparation as P
 from flowlab.plans import flows
 from flowlab.plans import preparation as PR
@@ -98,3 +99,16 @@ def test_features_come_from_their_places_with_gaps_filled(spark):
     rows = spark.createDataFrame([([float(i) for i in range(len(MEASURES))],), ([None] * len(MEASURES),)], "values array<double>")
     got = rows.select(Inputs(names, [10.0, 40.0]).from_values().alias("features")).collect()
     assert sorted(r.features for r in got) == [[1.0, 4.0], [10.0, 40.0]]
+
+
+def test_medians_of_arrays_are_exact_over_many_values(spark, monkeypatch):
+    # Made-up values: both signs, all of nearly the same size, and tiny ones beside zeros.
+    n = 400_000
+    order = F.col("id") * 7_919 % n
+    rows = spark.range(n, numPartitions=8).select(F.array(order - 150_000.0, order / 1e9 + 5_000.0, F.when(order < 1_000, 0.0).otherwise(order * 1e-300)).alias("values"))
+    lower, upper = ({i: x for i, x in enumerate([k - 150_000.0, k / 1e9 + 5_000.0, k * 1e-300])} for k in (n // 2 - 1, n // 2))
+    for most in (P.MAX_WINDOW_VALUES, 1_000):
+        monkeypatch.setattr(P, "MAX_WINDOW_VALUES", most)
+        assert P.array_medians(rows, lower=True) == {i: (x, True) for i, x in lower.items()}
+        assert P.array_medians(rows) == {i: ((x + upper[i]) / 2, True) for i, x in lower.items()}
+    assert fit_inputs_once(rows).medians == list(lower.values())
