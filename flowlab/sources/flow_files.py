@@ -6,11 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowlab.functions.columns import coerce_double, strip_space
+from flowlab.functions.columns import coerce_texts, strip_space
 from flowlab.functions.flow_schema import FILE_COLUMN, FLOW_IDENTITY, MEASURES, PORTS
-from flowlab.operators.flows import measures_map
 from flowlab.operators.joins import join_dimension
 from flowlab.session import stored
 from flowlab.sources.tables import located
@@ -54,18 +52,23 @@ def read_flow_files(spark: SparkSession, folder: str) -> FlowFiles:
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
     values = lambda rows, line: rows.withColumn("row", F.from_csv(line, ", ".join(f"c{i} string" for i in range(width))))
     fields = F.array(*[F.col(f"row.c{i}") for i in range(width)])
-    headers = values(headers, "header").withColumn("names", F.transform(fields, strip_space)).drop("row")
+    # stored, as each search for a name would otherwise strip all names of the file again
+    headers = stored(values(headers, "header").withColumn("names", F.transform(fields, strip_space)).drop("row"), "flow-headers")
     headers = headers.withColumn("places", F.transform(F.lit(NAMES), lambda n: F.array_position("names", n).cast("int")))
     rows = join_dimension(lines.where(F.trim("value") != ""), headers.select("path", FILE_COLUMN, "header", "places"), "path")
     rows = values(rows.where(F.col("value") != F.col("header")), "value").select(FILE_COLUMN, "places", fields.alias("fields"))
 
+    # One function over all columns keeps the generated code small enough to be compiled. Both uses of `fields` keep it a column of its own.
+    found = F.transform("places", lambda place: F.when(place.between(1, F.size("fields")), F.get("fields", place - 1)))
+    rows = rows.select(FILE_COLUMN, found.alias("texts"))
+
     def text(name: str) -> F.Column:
-        place = F.col("places")[NAMES.index(name)]
-        value = F.when(place > 0, F.get("fields", place - 1))
+        value = F.col("texts")[NAMES.index(name)]
         return F.when(value != "", value)
 
     identity = [(strip_space(text(n)).try_cast("int") if n in PORTS else text(n)).alias(n) for n in FLOW_IDENTITY]
-    flows = rows.select(FILE_COLUMN, *identity, measures_map(MEASURES, lambda n: coerce_double(text(n), T.StringType())).alias("measures"))
+    measures = coerce_texts(F.slice("texts", len(FLOW_IDENTITY) + 1, len(MEASURES)))
+    flows = rows.select(FILE_COLUMN, *identity, F.map_from_arrays(F.lit(MEASURES), measures).alias("measures"))
     if flows.isEmpty():
         raise NoFlows(f"no flow in any CSV file of {folder}")
     missing = F.array_except(F.lit(NAMES), F.coalesce("names", F.array().cast("array<string>")))

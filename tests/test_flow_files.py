@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flowlab.functions.columns import coerce_double, coerce_texts
 from flowlab.functions.flow_schema import MEASURES
 from flowlab.sources.flow_files import NoFlows, read_flow_files
 
@@ -38,3 +41,12 @@ def test_no_flow_at_all_is_an_error(spark, scratch_dir):
     write(scratch_dir, "a.csv", "src_ip,dst_ip")
     with pytest.raises(NoFlows):
         read_flow_files(spark, scratch_dir)
+
+
+def test_an_array_of_texts_gives_the_numbers_of_single_texts(spark):
+    # Texts made up for the test.
+    texts = [" 1.5\t", "-2e3", ".5", "1d", "NaN", "inf", "1e999", "", "N/A", None]
+    rows = spark.createDataFrame([(texts,)], "texts array<string>")
+    single = [coerce_double(F.col("texts")[i], T.StringType()) for i in range(len(texts))]
+    got = rows.select(coerce_texts(F.col("texts")).alias("all"), F.array(*single).alias("each")).first()
+    assert got["all"] == got["each"] == [1.5, -2000.0, 0.5] + [None] * 7
