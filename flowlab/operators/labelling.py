@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlab.functions.columns import stem_of_csv
-from flowlab.functions.flow_schema import EXTRACTOR_LABEL, FILE_COLUMN, FLOW_IDENTITY, NUMERIC_MEASURES, RATE_TEXT
-from flowlab.operators.flows import measures_map, raw_measure
+from flowlab.functions.flow_schema import FILE_COLUMN, FLOW_IDENTITY, NUMERIC_MEASURES, RATE_TEXT
+from flowlab.operators.flows import raw_measure
 from flowlab.operators.joins import join_dimension
 from flowlab.operators.truth import manifest_entries
 
@@ -27,20 +27,22 @@ def truth_dimension(truth: DataFrame) -> DataFrame:
     return truth.select("capture_id", F.col("label").alias("Label"), F.col("class").alias("Attack_Type"), "usage")
 
 
-def labelled_projection(flows: DataFrame, joined: DataFrame) -> DataFrame:
-    """Identity columns, rate texts, raw measures map (NaN/inf kept) and the truth columns."""
+def raw_rows(flows: DataFrame) -> DataFrame:
+    """Flow rows with file, identity columns, rate texts and a map of the raw measures (NaN and infinities kept).
+
+    Join these rows rather than the flows themselves: with a column per measure, the code that Spark generates for a join is
+    too large for the JVM to compile. One function over all measures keeps their code out of it.
+    """
     numeric = [c for c in NUMERIC_MEASURES if c in set(flows.columns)]
-    return joined.select(FILE_COLUMN, *FLOW_IDENTITY, *RATE_TEXT,
-                         measures_map(numeric, lambda n: raw_measure(flows, n)).alias("measures"),
-                         "Label", "Attack_Type", "capture_id", "usage")
+    values = F.transform(F.array(*[raw_measure(flows, n) for n in numeric]).cast("array<double>"), lambda v: v)
+    return flows.select(FILE_COLUMN, *FLOW_IDENTITY, *RATE_TEXT,
+                        F.map_from_arrays(F.array(*[F.lit(n) for n in numeric]).cast("array<string>"), values).alias("measures"))
 
 
 def label_by_stem(flows: DataFrame, truth: DataFrame) -> DataFrame:
     """Every flow row whose file stem equals a labelled capture id (case-sensitive), repeats kept."""
-    # The extractor's placeholder 'label' would clash with 'Label' (names are case-insensitive).
-    keyed = flows.drop(EXTRACTOR_LABEL).withColumn("capture_id", stem_of_csv(F.col(FILE_COLUMN)))
-    joined = join_dimension(keyed, truth_dimension(truth), "capture_id", "inner")
-    return labelled_projection(flows, joined)
+    keyed = raw_rows(flows).withColumn("capture_id", stem_of_csv(F.col(FILE_COLUMN)))
+    return join_dimension(keyed, truth_dimension(truth), "capture_id", "inner").select(*LABELLED_COLUMNS)
 
 
 def file_counts(flows: DataFrame) -> DataFrame:
@@ -89,9 +91,9 @@ def label_by_substring(flows: DataFrame, truth: DataFrame):
                      F.sort_array(F.collect_list("capture_id")).alias("matching_ids")))
     unique = per_file.where(F.col("n_matches") == 1).select(FILE_COLUMN, F.element_at("matching_ids", 1).alias("capture_id"))
     dim = join_dimension(unique, truth_dimension(truth), "capture_id")
-    joined = join_dimension(flows.drop(EXTRACTOR_LABEL), dim, FILE_COLUMN, "inner")
+    labelled = join_dimension(raw_rows(flows), dim, FILE_COLUMN, "inner").select(*LABELLED_COLUMNS)
     rejects = per_file.where(F.col("n_matches") != 1)
-    return labelled_projection(flows, joined), rejects
+    return labelled, rejects
 
 
 def manifest_missing(manifest: DataFrame, flows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from flowlab.operators.labelling import label_by_stem
 from flowlab.plans import flows as FJ
 from tests.conftest import assert_rows_match, data_dir, duckdb_rows
 
@@ -36,6 +37,14 @@ def test_matches_reference_sql(spark, job, sql, folder):
     assert_rows_match(df.collect(), expected)
 
 
+def test_labelling_joins_one_map_of_measures(spark):
+    d = data_dir("odd")
+    truth = spark.createDataFrame([("a", 1, "scan", "train")], "capture_id string, label int, class string, usage string")
+    plan = label_by_stem(FJ.read_flows(spark, d), truth)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join Inner", 1)
+    assert "map_from_arrays" not in above and "map_from_arrays" in below
+
+
 def test_no_nan_or_inf_after_coercion(spark):
     import math
     for r in FJ.coerce_flow_numbers(spark, data_dir("odd")).collect():
